@@ -10,7 +10,7 @@ position); the marts use those columns to make every choice repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions import json as J
@@ -138,22 +138,31 @@ def _aligned_points(historical_prices_raw: DataFrame) -> DataFrame:
     """One row per price point, with the cap and volume at the same position.
 
     Alignment is by position within one payload: the sibling arrays' own
-    timestamps are ignored, a shorter sibling gives NULL and surplus elements
-    are dropped.  The pairing is built inside each row (``transform`` with a
-    bounds-safe ``get``), so it needs no join and no shuffle, and it never
-    pairs a payload with another payload of the same coin.
+    timestamps are ignored, a shorter or missing sibling gives NULL and
+    surplus elements are dropped.  Each sibling is cut to the length of
+    ``prices`` (a missing one counts as empty) and the three are zipped, so
+    the pairing happens inside each row: no join, no shuffle, and a payload
+    is never paired with another payload of the same coin.  No lambda reads
+    the sibling arrays, so each payload is parsed once, not once per point.
     """
     v = J.parse("payload")
-    caps = J.array_of(v, "$.market_caps")
-    volumes = J.array_of(v, "$.total_volumes")
-    points = F.transform(
-        J.array_of(v, "$.prices"),
-        lambda p, i: F.struct(
-            p.alias("price"), F.get(caps, i).alias("cap"), F.get(volumes, i).alias("volume")
-        ),
+    prices = J.array_of(v, "$.prices")
+    n = F.size(prices)
+
+    def sibling(key: str) -> Column:
+        return F.slice(F.coalesce(J.array_of(v, f"$.{key}"), F.array().cast("array<variant>")), 1, n)
+
+    arrays = historical_prices_raw.select(
+        "coin_id",
+        "ingested_at",
+        prices.alias("price"),
+        sibling("market_caps").alias("cap"),
+        sibling("total_volumes").alias("volume"),
     )
-    return historical_prices_raw.select(
-        "coin_id", "ingested_at", F.posexplode(points).alias("position", "point")
+    return arrays.select(
+        "coin_id",
+        "ingested_at",
+        F.posexplode(F.arrays_zip("price", "cap", "volume")).alias("position", "point"),
     )
 
 
