@@ -59,7 +59,7 @@ def history_responses(spark):
     return responses(
         spark,
         [
-            response(10, "/coins/list", CATALOG_BODY),
+            response(10, "/coins/list", CATALOG_BODY, minutes=5),
             response(11, "/coins/alpha/market_chart", HISTORY_BODY, coin="alpha"),
             response(12, "/coins/beta/market_chart", "rate limited", status=429, coin="beta",
                      error="HTTP 429"),

@@ -205,10 +205,13 @@ def destination() -> F.Column:
 def route_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     """Land one batch of responses: raw tables, quarantine and the route log.
 
-    Rows already present in their destination (a replayed batch) are skipped,
-    so each response lands exactly once.
+    Responses already in the route log are skipped, and so are rows already
+    present in their destination (a batch cut short between its appends and
+    its log entry), so each response lands exactly once.
     """
-    routed = batch.withColumn("destination", destination()).persist()
+    logged = read_table(spark, root, ROUTES, ROUTE_SCHEMA).select("response_id")
+    fresh = batch.join(logged, "response_id", "left_anti")
+    routed = fresh.withColumn("destination", destination()).persist()
     try:
         for name in DESTINATIONS:
             rows = R.to_envelope(routed.where(F.col("destination") == name))
