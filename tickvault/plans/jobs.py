@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickvault.operators import quality
 from tickvault.plans import marts
@@ -183,9 +184,21 @@ def write_stored_fact(candidates: DataFrame, fact_path: str) -> None:
     )
 
 
+STORED_FACT_SCHEMA = T.StructType(
+    [
+        *FACT_SCHEMA.fields,
+        T.StructField("source", T.StringType()),
+        T.StructField("priority", T.IntegerType()),
+        T.StructField("observed_at", T.TimestampType()),
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("position", T.LongType()),
+    ]
+)
+
+
 def read_stored_fact(spark: SparkSession, fact_path: str, with_lineage: bool = False) -> DataFrame:
     """Read a stored fact; the five published columns unless lineage is asked for."""
-    df = spark.read.parquet(fact_path)
+    df = spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path)
     cols = STORED_FACT_COLUMNS if with_lineage else FACT_COLUMNS
     return df.select(*cols)
 
@@ -212,8 +225,10 @@ def merge_candidates(spark: SparkSession, candidates: DataFrame, fact_path: str)
         staged
     )
     try:
-        rows = spark.read.parquet(staged).select(*STORED_FACT_COLUMNS)
+        rows = spark.read.schema(STORED_FACT_SCHEMA).parquet(staged).select(*STORED_FACT_COLUMNS)
         n = rows.count()
+        if n == 0:
+            return 0
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:

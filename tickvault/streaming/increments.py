@@ -27,8 +27,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickvault.plans import marts, staging
-from tickvault.plans.jobs import STORED_FACT_COLUMNS, merge_candidates, write_stored_fact
-from tickvault.schemas import API_RESPONSES, ENVELOPE, FACT_COLUMNS
+from tickvault.plans.jobs import (
+    STORED_FACT_COLUMNS,
+    merge_candidates,
+    read_stored_fact,
+    write_stored_fact,
+)
+from tickvault.schemas import API_RESPONSES, ENVELOPE
 from tickvault.session import configure_session
 from tickvault.sources import landing
 from tickvault.sources import responses as R
@@ -127,7 +132,7 @@ def stream_daily_increment(
         spark, snapshot_path or table_path(raw_root, "market_data_raw"), max_files=max_files
     )
     run_until_caught_up(source.writeStream.foreachBatch(merge), checkpoint, "daily_increment")
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    return read_stored_fact(spark, fact_path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
