@@ -1,7 +1,7 @@
 """JSON column functions built on Spark's VARIANT type.
 
 Payloads are stored as JSON text and read schema-on-read.  These helpers give
-the warehouse-style semantics the models need, all as JVM-side expressions:
+the text-first semantics the models need, all as JVM-side expressions:
 
 * a member read "as text" is a string's exact content or a number's text, and
   NULL when the member is missing, JSON null, an object or an array;

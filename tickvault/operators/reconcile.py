@@ -1,10 +1,9 @@
 """Row-choice operators: newest row, one row per key, tagged unions.
 
-All ordering is total and explicit.  The warehouse SQL these models replace
-left ties open (``row_number()`` over a key ordered by that same key, or by a
-source tag alone); here every choice ends in tie-breakers on lineage and
-values, so a rebuild picks the same row whatever the file order or number of
-partitions.
+All ordering is total and explicit.  A ``row_number()`` over a key ordered
+by that same key, or by a source tag alone, leaves ties open; here every
+choice ends in tie-breakers on lineage and values, so a rebuild picks the
+same row whatever the file order or number of partitions.
 """
 
 from __future__ import annotations

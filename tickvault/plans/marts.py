@@ -7,9 +7,8 @@ position and finally the greater measures.  The winning row is taken whole,
 so its NULL measures are not filled from other rows, and gaps between days
 are never filled.
 
-``snapshots="latest"`` reads only the newest snapshot, as the warehouse models
-did; ``snapshots="all"`` reads every landed snapshot so daily history
-accumulates.
+``snapshots="latest"`` reads only the newest snapshot; ``snapshots="all"``
+reads every landed snapshot so daily history accumulates.
 """
 
 from __future__ import annotations

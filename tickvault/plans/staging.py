@@ -208,7 +208,7 @@ def _series(historical_prices_raw: DataFrame, key: str, with_time: bool) -> Data
 
 
 def stg_historical_prices_keyed(historical_prices_raw: DataFrame) -> DataFrame:
-    """The warehouse-literal history staging: siblings joined on (coin_id, index).
+    """The literal keyed history staging: siblings joined on (coin_id, index).
 
     Caps and volumes are attached to prices by two left joins over all
     payloads at once, so a coin landed k times gives up to k cubed rows per
