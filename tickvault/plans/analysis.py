@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.operators.reconcile import first_per_key, top_k_per_key
-from tickvault.plans.marts import fact_order
+from tickvault.plans import marts
 
 
 def recent_prices(fact: DataFrame, coin: str = "zentori", k: int = 10) -> DataFrame:
@@ -130,22 +130,19 @@ def daily_top_by_market_cap(fact: DataFrame, k: int = 10) -> DataFrame:
 def market_cap_share(fact: DataFrame) -> DataFrame:
     """Each coin's share of the day's total market cap.
 
-    Day totals are a partial-then-final aggregate joined back on the date; the
-    joined side has one row per date.
+    Day totals are window aggregates over the date, so the rows are shuffled
+    once by date; a date holds at most one row per coin.
     """
     rows = _dated(fact).where(F.col("market_cap_usd").isNotNull())
-    totals = rows.groupBy("price_date").agg(
-        F.sum("market_cap_usd").alias("total_cap"), F.count(F.lit(1)).alias("n_coins")
-    )
-    return rows.join(totals, "price_date").select(
+    day = Window.partitionBy("price_date")
+    total = F.sum("market_cap_usd").over(day)
+    return rows.select(
         "coin_id",
         "price_date",
         "market_cap_usd",
-        "total_cap",
-        F.when(F.col("total_cap") != 0, F.col("market_cap_usd") / F.col("total_cap")).alias(
-            "share"
-        ),
-        "n_coins",
+        total.alias("total_cap"),
+        F.when(total != 0, F.col("market_cap_usd") / total).alias("share"),
+        F.count(F.lit(1)).over(day).alias("n_coins"),
     )
 
 
@@ -272,35 +269,33 @@ def stale_quotes(quotes: DataFrame) -> DataFrame:
 def source_precedence_audit(candidates: DataFrame) -> DataFrame:
     """Days where a snapshot quote overrode history, with the price difference.
 
-    ``candidates`` are fact candidates with lineage.  The best snapshot and
-    the best history candidate are each chosen with the fact's own order, and
-    the history count is a separate aggregate; all three are partitioned on
-    the same key, so the joins add no further exchange.
+    ``candidates`` are fact candidates with lineage.  One aggregation per
+    (coin_id, price_date) finds the preferred snapshot candidate, the
+    preferred history candidate and the number of history candidates at once
+    (``max_by`` over the rule's order, restricted to each source), so the
+    candidates are built, scanned and shuffled once.
     """
     keys = ["coin_id", "price_date"]
     rows = candidates.where(F.col("coin_id").isNotNull() & F.col("price_date").isNotNull())
-    snap = first_per_key(rows.where(F.col("priority") == 1), keys, fact_order()).select(
-        *keys, F.col("price_usd").alias("snapshot_price")
+    is_snap = F.col("priority") == 1
+    is_hist = F.col("priority") == 2
+    key = marts.choice_key()
+    per_day = rows.groupBy(*keys).agg(
+        F.count_if(is_snap).alias("n_snapshot"),
+        F.count_if(is_hist).alias("n_history"),
+        F.max_by(F.col("price_usd"), F.when(is_snap, key)).alias("snapshot_price"),
+        F.max_by(F.col("price_usd"), F.when(is_hist, key)).alias("history_price"),
     )
-    history = rows.where(F.col("priority") == 2)
-    best = first_per_key(history, keys, fact_order()).select(
-        *keys, F.col("price_usd").alias("history_price")
-    )
-    counts = history.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_history"))
     diff = F.abs(F.col("snapshot_price") - F.col("history_price"))
-    return (
-        snap.join(best, keys)
-        .join(counts, keys)
-        .select(
-            *keys,
-            "snapshot_price",
-            "history_price",
-            diff.alias("abs_diff"),
-            F.when(F.col("history_price") != 0, diff / F.abs(F.col("history_price"))).alias(
-                "rel_diff"
-            ),
-            "n_history",
-        )
+    return per_day.where((F.col("n_snapshot") > 0) & (F.col("n_history") > 0)).select(
+        *keys,
+        "snapshot_price",
+        "history_price",
+        diff.alias("abs_diff"),
+        F.when(F.col("history_price") != 0, diff / F.abs(F.col("history_price"))).alias(
+            "rel_diff"
+        ),
+        "n_history",
     )
 
 
@@ -358,34 +353,35 @@ def delisted_coins(fact: DataFrame, dim: DataFrame) -> DataFrame:
     ).select("coin_id", "n_days", "first_date", "last_date", "last_price", "case_variant_of")
 
 
-def snapshot_history_loss(fact_latest: DataFrame, fact_all: DataFrame) -> DataFrame:
+def snapshot_history_loss(flagged: DataFrame) -> DataFrame:
     """Rows of the all-snapshots fact that the newest-only fact lacks or alters.
 
-    Keys and measures compare with NULL equal to NULL; the null-safe join keys
-    still plan as a hash-partitioned equi-join.
+    ``flagged`` are candidates over every snapshot with ``in_newest`` marking
+    those the newest-only fact also sees (see fact_candidates_flagged).  One
+    aggregation per (coin_id, price_date), NULL keys grouped, picks both
+    facts' winners by the same rule, so history is parsed and shuffled once
+    instead of once per fact.
     """
-    a = fact_all.alias("a")
-    b = fact_latest.withColumn("__hit", F.lit(True)).alias("b")
-    cond = F.col("a.coin_id").eqNullSafe(F.col("b.coin_id")) & F.col("a.price_date").eqNullSafe(
-        F.col("b.price_date")
+    key = marts.choice_key()
+    measures = F.struct("price_usd", "market_cap_usd", "total_volume_usd")
+    per_day = flagged.groupBy("coin_id", "price_date").agg(
+        F.max_by(measures, key).alias("a"),
+        F.max_by(measures, F.when(F.col("in_newest"), key)).alias("b"),
+        F.count_if("in_newest").alias("n_newest"),
     )
     same = (
         F.col("a.price_usd").eqNullSafe(F.col("b.price_usd"))
         & F.col("a.market_cap_usd").eqNullSafe(F.col("b.market_cap_usd"))
         & F.col("a.total_volume_usd").eqNullSafe(F.col("b.total_volume_usd"))
     )
-    change = F.when(F.col("b.__hit").isNull(), "missing").when(~same, "changed")
-    return (
-        a.join(b, cond, "left")
-        .select(
-            F.col("a.coin_id").alias("coin_id"),
-            F.col("a.price_date").alias("price_date"),
-            change.alias("change"),
-            F.col("a.price_usd").alias("price_all"),
-            F.col("b.price_usd").alias("price_latest"),
-        )
-        .where(F.col("change").isNotNull())
-    )
+    change = F.when(F.col("n_newest") == 0, "missing").when(~same, "changed")
+    return per_day.select(
+        "coin_id",
+        "price_date",
+        change.alias("change"),
+        F.col("a.price_usd").alias("price_all"),
+        F.when(F.col("n_newest") > 0, F.col("b.price_usd")).alias("price_latest"),
+    ).where(F.col("change").isNotNull())
 
 
 def catalog_changes(old_dim: DataFrame, new_dim: DataFrame) -> DataFrame:

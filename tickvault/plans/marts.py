@@ -13,7 +13,7 @@ reads every landed snapshot so daily history accumulates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.operators.reconcile import first_per_key, tag_source, union_all
@@ -81,8 +81,14 @@ def snapshot_candidates(quotes: DataFrame) -> DataFrame:
     The date is the UTC day of the quote time, not of the load, so a stale
     quote lands on an older day.
     """
+    return snapshot_candidates_with(quotes, ())
+
+
+def snapshot_candidates_with(quotes: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """snapshot_candidates, carrying the ``keep`` columns of the quotes."""
     return tag_source(
         quotes.select(
+            *keep,
             "coin_id",
             F.to_date("last_updated").alias("price_date"),
             F.col("current_price").alias("price_usd"),
@@ -148,3 +154,33 @@ def fact_coin_prices(historical_prices_raw: DataFrame, market_data_raw: DataFram
 def fact_all_snapshots(historical_prices_raw: DataFrame, market_data_raw: DataFrame) -> DataFrame:
     """The fact from history and every landed snapshot."""
     return fact_prices(historical_prices_raw, market_data_raw, "all")
+
+
+def fact_candidates_flagged(historical_prices_raw: DataFrame, market_data_raw: DataFrame
+                            ) -> DataFrame:
+    """Candidates over every snapshot, with in_newest marking those the
+    newest-snapshot fact also sees (all history points and the newest
+    snapshot's quotes)."""
+    history = history_candidates(historical_prices_raw).select(
+        *CANDIDATE_COLUMNS, *LINEAGE_COLUMNS, F.lit(True).alias("in_newest")
+    )
+    quotes = staging.stg_market_data_flagged(market_data_raw, "in_newest")
+    snaps = snapshot_candidates_with(quotes, ("in_newest",))
+    return history.unionByName(snaps.select(*CANDIDATE_COLUMNS, *LINEAGE_COLUMNS, "in_newest"))
+
+
+def choice_key() -> Column:
+    """A struct whose greatest value marks the candidate fact_order ranks first.
+
+    Struct comparison puts NULL fields first, so in a greatest-value choice
+    NULLs lose; priority and position are negated because smaller wins.
+    """
+    return F.struct(
+        (-F.col("priority")).alias("neg_priority"),
+        F.col("observed_at").alias("observed_at"),
+        F.col("ingested_at").alias("ingested_at"),
+        (-F.col("position")).alias("neg_position"),
+        F.col("price_usd").alias("price_usd"),
+        F.col("market_cap_usd").alias("market_cap_usd"),
+        F.col("total_volume_usd").alias("total_volume_usd"),
+    )

@@ -170,7 +170,9 @@ def delisted_coins(spark, root):
 
 def snapshot_history_loss(spark, root):
     s = _store(spark, root)
-    return analysis.snapshot_history_loss(_fact(s, "latest"), _fact(s, "all"))
+    return analysis.snapshot_history_loss(
+        marts.fact_candidates_flagged(s.historical_prices_raw, s.market_data_raw)
+    )
 
 
 def catalog_changes(spark, root):

@@ -98,10 +98,14 @@ def latest_snapshot(market_data_raw: DataFrame) -> DataFrame:
     )
 
 
-def _quotes(snapshots: DataFrame) -> DataFrame:
-    """Flatten snapshot rows to one typed row per quoted coin, with lineage."""
+def _quotes(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flatten snapshot rows to one typed row per quoted coin, with lineage.
+
+    Columns named in ``keep`` are carried from each snapshot row to its quotes.
+    """
     exploded = snapshots.select(
         "ingested_at",
+        *keep,
         F.posexplode(J.array_of(J.parse("payload"))).alias("position", "quote"),
     )
     typed = [
@@ -109,10 +113,30 @@ def _quotes(snapshots: DataFrame) -> DataFrame:
         for name, key, type_name in MARKET_FIELDS
     ]
     return exploded.select(
-        *typed, "ingested_at", F.col("position").cast("bigint").alias("position")
+        *typed, "ingested_at", F.col("position").cast("bigint").alias("position"), *keep
+    )
+
+
+def flag_newest_snapshot(market_data_raw: DataFrame, flag: str = "in_newest") -> DataFrame:
+    """Every snapshot row, with ``flag`` true on the row latest_snapshot_row picks.
+
+    The newest row is found with a top-1 (no shuffle) and joined back as a
+    one-row broadcast on load time and payload; an identical copy of that row
+    is flagged too, which changes no choice made from its quotes.
+    """
+    newest = latest_snapshot_row(market_data_raw).select(
+        "ingested_at", "payload", F.lit(True).alias(flag)
+    )
+    return market_data_raw.join(F.broadcast(newest), ["ingested_at", "payload"], "left").select(
+        *market_data_raw.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)
     )
 
 
+def stg_market_data_flagged(market_data_raw: DataFrame, flag: str = "in_newest") -> DataFrame:
+    """stg_market_data_all plus a flag marking quotes of the newest snapshot."""
+    return _quotes(flag_newest_snapshot(market_data_raw, flag), keep=(flag,))
+
+
 def stg_market_data_lineage(market_data_raw: DataFrame) -> DataFrame:
     """stg_market_data plus ingested_at and position."""
     return _quotes(latest_snapshot_row(market_data_raw))
