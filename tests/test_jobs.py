@@ -210,3 +210,40 @@ def test_ndjson_bad_line_fails_the_read(spark, scratch_dir):
         f.write('{"ingested_at":"not a time","coin_id":null,"source_endpoint":"x","payload":{}}\n')
     with pytest.raises(Exception):
         landing.load_ndjson(spark, path).collect()
+
+
+def test_quarantine_keeps_every_unlandable_response(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "quarantine.parquet")
+    screened = jobs.quarantine_responses(spark, history_responses(spark), path)
+    statuses = {r["response_id"]: r["status"] for r in screened.collect()}
+    assert statuses[16] == "double_encoded" and statuses[15] == "malformed"
+    kept = {r["response_id"]: r["reason"] for r in spark.read.parquet(path).collect()}
+    assert kept == {rid: s for rid, s in statuses.items() if s != "ok"}
+
+
+def test_repair_writes_double_encoded_payloads_back(spark, store):
+    doubled = [(golden.ts("2024-01-06T00:00:00Z"), "eps", "/coins/eps/market_chart",
+                json.dumps(HISTORY_BODY))]
+    landing.append_rows(spark.createDataFrame(doubled, RawStore(spark, store).historical_prices_raw
+                                              .schema), store, "historical_prices_raw")
+    before = RawStore(spark, store).historical_prices_raw.count()
+    jobs.repair_double_encoded_tables(spark, store)
+    raw = RawStore(spark, store).historical_prices_raw
+    assert raw.count() == before
+    payloads = {r["coin_id"]: r["payload"] for r in raw.collect()}
+    assert payloads["eps"] == HISTORY_BODY
+    points = marts.staging.stg_historical_prices(raw).where("coin_id = 'eps'").count()
+    assert points == 2
+
+
+def test_raw_envelope_wraps_and_checks_payloads(spark):
+    df = spark.createDataFrame([("alpha", '{"prices":[]}')], "coin string, body string")
+    out = jobs.raw_envelope(df, "body", coin_id="coin", source_endpoint="/coins/alpha/market_chart")
+    row = out.first()
+    assert (row["coin_id"], row["source_endpoint"], row["payload"]) == (
+        "alpha", "/coins/alpha/market_chart", '{"prices":[]}'
+    )
+    assert row["ingested_at"] is not None
+    bad = spark.createDataFrame([("x", "{not json")], "coin string, body string")
+    with pytest.raises(Exception):
+        jobs.raw_envelope(bad, "body").collect()

@@ -93,6 +93,11 @@ def array_of(v: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(_col(v), path, "array<variant>")
 
 
+def double_encoded_text(text: Column | str) -> Column:
+    """The content of JSON text that is a JSON string; NULL for any other kind."""
+    return F.try_variant_get(parse(text), "$", "string")
+
+
 def strict_cast(text: Column, type_name: str) -> Column:
     """Cast text to ``type_name`` failing on bad input (ANSI cast)."""
     if type_name == "string":

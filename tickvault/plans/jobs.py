@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickvault.functions import json as J
 from tickvault.operators import quality
 from tickvault.plans import marts
 from tickvault.schemas import FACT_COLUMNS, FACT_SCHEMA
@@ -267,3 +268,61 @@ def merge_backfill_into_fact(
     merge_candidates(spark, new_points.select(*STORED_FACT_COLUMNS), fact_path)
     return read_stored_fact(spark, fact_path)
 
+
+# ---------------------------------------------------------------- upkeep
+
+
+def quarantine_responses(spark: SparkSession, responses: DataFrame, quarantine_path: str
+                         ) -> DataFrame:
+    """Screen responses and append every one that is not landable to quarantine.
+
+    Returns the screening of all responses.  The quarantined rows keep the
+    whole response plus its reason, so they can be inspected or replayed.
+    """
+    configure_session(spark)
+    R.quarantine(responses).write.mode("append").parquet(quarantine_path)
+    return R.screen_responses(responses)
+
+
+def repair_double_encoded_tables(spark: SparkSession, root: str,
+                                 names=("coins_list_raw", "market_data_raw",
+                                        "historical_prices_raw")) -> None:
+    """Rewrite each raw table with double-encoded payloads replaced by their content.
+
+    Only a payload that is a JSON string holding a JSON array or object is
+    replaced; every other row is kept as it is, repeats included.  Each table
+    is rewritten through a staged copy (see landing.replace_table).
+    """
+    configure_session(spark)
+    for name in names:
+        table = read_table(spark, root, name)
+        inner = J.double_encoded_text("payload")
+        fixable = (J.text_kind("payload") == "string") & J.text_kind(inner).isin("array", "object")
+        repaired = table.select(
+            "ingested_at",
+            "coin_id",
+            "source_endpoint",
+            F.when(F.coalesce(fixable, F.lit(False)), inner).otherwise(F.col("payload")).alias(
+                "payload"
+            ),
+        )
+        landing.replace_table(spark, repaired, root, name)
+
+
+def raw_envelope(payloads: DataFrame, payload: str = "payload", coin_id: str | None = None,
+                 source_endpoint: str = "", ingested_at: str | None = None) -> DataFrame:
+    """Wrap untouched payload text as envelope rows.
+
+    The load time is the current time unless a column holding it is named;
+    coin_id is taken from the named column or left NULL.  Payloads that are
+    not valid JSON fail the job, as a load of invalid JSON would.
+    """
+    checked = F.when(F.parse_json(F.col(payload)).isNotNull(), F.col(payload))
+    return landing.as_envelope(
+        payloads.select(
+            (F.col(ingested_at) if ingested_at else F.current_timestamp()).alias("ingested_at"),
+            (F.col(coin_id) if coin_id else F.lit(None)).alias("coin_id"),
+            F.lit(source_endpoint).alias("source_endpoint"),
+            checked.alias("payload"),
+        )
+    )
