@@ -18,6 +18,7 @@ schema (see tickvault.schemas.API_RESPONSES).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -204,28 +205,45 @@ def read_stored_fact(spark: SparkSession, fact_path: str, with_lineage: bool = F
     return df.select(*cols)
 
 
+def touched_dates_filter(candidates: DataFrame):
+    """A filter on price_date selecting the partitions the candidates touch.
+
+    The distinct dates are brought to the driver: at most one value per
+    calendar day, so their number is bounded by the span of the data, not by
+    its volume.  A literal IN list on the partition column prunes the stored
+    fact to those partitions when it is scanned.  None when nothing is touched.
+    """
+    dates = [r[0] for r in candidates.select("price_date").distinct().collect()]
+    if not dates:
+        return None
+    known = [d for d in dates if d is not None]
+    cond = F.col("price_date").isin(known) if known else F.lit(False)
+    if len(known) < len(dates):
+        cond = cond | F.col("price_date").isNull()
+    return cond
+
+
 def merge_candidates(spark: SparkSession, candidates: DataFrame, fact_path: str) -> int:
     """Upsert candidates into a stored fact, rewriting only the dates they touch.
 
-    Stored winners of the touched dates are unioned with the candidates and
-    the choice rule is applied again.  The merged dates are staged under the
-    shared checkpoint folder before they replace their partitions
-    (``partitionOverwriteMode=dynamic``), so the stored fact is never read and
-    overwritten by one job.  Merging the same candidates twice changes
-    nothing.  Returns the number of rows written.
+    Stored winners of the touched dates (read with partition pruning) are
+    unioned with the candidates and the choice rule is applied again.  The
+    merged dates are staged under the shared checkpoint folder before they
+    replace their partitions (``partitionOverwriteMode=dynamic``), so the
+    stored fact is never read and overwritten by one job.  Merging the same
+    candidates twice changes nothing.  Returns the number of rows written.
     """
-    candidates = candidates.select(*STORED_FACT_COLUMNS)
-    dates = candidates.select("price_date").distinct()
-    stored = read_stored_fact(spark, fact_path, with_lineage=True)
-    # eqNullSafe keeps the NULL-date partition; the semi join lets Spark
-    # prune the stored fact's partitions to the touched dates.
-    touched = stored.join(dates, stored["price_date"].eqNullSafe(dates["price_date"]), "left_semi")
-    merged = marts.choose_daily(touched.unionByName(candidates)).select(*STORED_FACT_COLUMNS)
+    candidates = candidates.select(*STORED_FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     staged = landing.scratch_path(spark, "merge")
-    merged.repartition("price_date").write.mode("overwrite").partitionBy("price_date").parquet(
-        staged
-    )
     try:
+        touched_filter = touched_dates_filter(candidates)
+        if touched_filter is None:
+            return 0
+        touched = read_stored_fact(spark, fact_path, with_lineage=True).where(touched_filter)
+        merged = marts.choose_daily(touched.unionByName(candidates)).select(*STORED_FACT_COLUMNS)
+        merged.repartition("price_date").write.mode("overwrite").partitionBy("price_date").parquet(
+            staged
+        )
         rows = spark.read.schema(STORED_FACT_SCHEMA).parquet(staged).select(*STORED_FACT_COLUMNS)
         n = rows.count()
         if n == 0:
@@ -236,9 +254,10 @@ def merge_candidates(spark: SparkSession, candidates: DataFrame, fact_path: str)
             rows.write.mode("overwrite").partitionBy("price_date").parquet(fact_path)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return n
     finally:
+        candidates.unpersist()
         landing.remove_own_folder(spark, staged)
-    return n
 
 
 def seed_stored_fact(spark: SparkSession, root: str, fact_path: str, snapshots: str = "all") -> None:
