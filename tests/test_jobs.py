@@ -247,3 +247,30 @@ def test_raw_envelope_wraps_and_checks_payloads(spark):
     bad = spark.createDataFrame([("x", "{not json")], "coin string, body string")
     with pytest.raises(Exception):
         jobs.raw_envelope(bad, "body").collect()
+
+
+class RecordedService:
+    """Made-up service answering the daily run's two requests."""
+
+    def __call__(self, request):
+        if request["source_endpoint"] == "/coins/list":
+            return 200, CATALOG_BODY
+        if request["source_endpoint"] == "/coins/markets":
+            return 200, SNAPSHOT_BODY
+        return 404, '{"error":"not found"}'
+
+
+def test_daily_run_from_requests(spark, store, scratch_dir):
+    from tickvault.sources import rest
+
+    stored = jobs.fetch_run(spark, rest.run_requests(spark), RecordedService,
+                            os.path.join(scratch_dir, "api_responses.parquet"), concurrency=2)
+    rows = stored.collect()
+    assert len(rows) == 2 and len({r["response_id"] for r in rows}) == 2
+    assert all(r["http_status"] == 200 and r["attempt"] == 1 for r in rows)
+    n = RawStore(spark, store).market_data_raw.count()
+    with pytest.raises(QualityGateError):
+        jobs.daily_job(spark, store, stored, os.path.join(scratch_dir, "marts"),
+                       os.path.join(scratch_dir, "report.parquet"))
+    assert RawStore(spark, store).market_data_raw.count() == n + 1
+    assert [r["payload"] for r in RawStore(spark, store).coins_list_raw.collect()] == [CATALOG_BODY]

@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 from tickvault.functions import json as J
 from tickvault.operators import quality
 from tickvault.plans import marts
-from tickvault.schemas import FACT_COLUMNS, FACT_SCHEMA
+from tickvault.schemas import API_RESPONSES, FACT_COLUMNS, FACT_SCHEMA
 from tickvault.session import configure_session
-from tickvault.sources import landing
+from tickvault.sources import landing, rest
 from tickvault.sources import responses as R
 from tickvault.sources.raw import RawStore, read_table
 
@@ -288,6 +288,33 @@ def merge_backfill_into_fact(
     return read_stored_fact(spark, fact_path)
 
 
+# ---------------------------------------------------------------- fetching
+
+
+def fetch_run(
+    spark: SparkSession,
+    requests: DataFrame,
+    make_transport: rest.TransportFactory,
+    responses_path: str,
+    concurrency: int = 8,
+    retries: int = 0,
+) -> DataFrame:
+    """Fetch a run's requests and store the responses once, then read them back.
+
+    A fetch is not repeatable, so its result is written before anything uses
+    it: landing, screening and retries all read the stored responses.  Each
+    attempt gets a response_id unique within the run.
+    """
+    configure_session(spark)
+    fetched = rest.fetch_responses(requests, make_transport, concurrency, retries)
+    stored = fetched.select(
+        F.monotonically_increasing_id().alias("response_id"),
+        *[c for c in API_RESPONSES.fieldNames() if c != "response_id"],
+    )
+    landing.as_typed(stored, API_RESPONSES).write.mode("append").parquet(responses_path)
+    return spark.read.schema(API_RESPONSES).parquet(responses_path)
+
+
 # ---------------------------------------------------------------- upkeep
 
 
