@@ -20,18 +20,13 @@ from tickvault.schemas import MARKET_COLUMNS, MARKET_FIELDS
 
 
 def _catalog_entries(coins_list_raw: DataFrame) -> DataFrame:
-    """One row per catalog array element with its page's load time and position."""
+    """One row per catalog array element: coin_id, symbol, name."""
     return coins_list_raw.select(
-        "ingested_at",
-        "payload",
-        F.posexplode(J.array_of(J.parse("payload"))).alias("position", "entry"),
+        F.explode(J.array_of(J.parse("payload"))).alias("entry"),
     ).select(
         J.member_text("entry", "id").alias("coin_id"),
         J.member_text("entry", "symbol").alias("symbol"),
         J.member_text("entry", "name").alias("name"),
-        "ingested_at",
-        F.col("position").cast("bigint").alias("position"),
-        "payload",
     )
 
 
@@ -42,7 +37,7 @@ def stg_coins_list(coins_list_raw: DataFrame) -> DataFrame:
     as a JSON string holding the array text) gives no rows; an element that is
     not an object gives a row of NULLs.
     """
-    return _catalog_entries(coins_list_raw).select("coin_id", "symbol", "name")
+    return _catalog_entries(coins_list_raw)
 
 
 def stg_coins_list_lineage(coins_list_raw: DataFrame) -> DataFrame:
