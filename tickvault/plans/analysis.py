@@ -407,3 +407,36 @@ def catalog_changes(old_dim: DataFrame, new_dim: DataFrame) -> DataFrame:
         .select("coin_id", change.alias("change"), "old_symbol", "new_symbol", "old_name", "new_name")
         .where(F.col("change").isNotNull())
     )
+
+
+def snapshot_coverage(market_data_raw: DataFrame, quotes: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per UTC load day of the snapshots: responses, coins quoted, and how many are catalogued.
+
+    ``quotes`` are the typed quotes of every snapshot (stg_market_data_all).
+    n_quoted counts distinct non-NULL quoted ids, n_in_catalog those equal to
+    a dimension id, n_not_in_catalog the rest.  The dimension's ids are joined
+    as a small deduplicated side; both aggregates combine map-side and meet
+    on the load day.
+    """
+    ids = dim.where(F.col("coin_id").isNotNull()).select(
+        F.col("coin_id").alias("dim_id")
+    ).distinct()
+    flagged = quotes.where(F.col("coin_id").isNotNull()).join(
+        ids, F.col("coin_id") == F.col("dim_id"), "left"
+    )
+    quoted = flagged.groupBy(F.to_date("ingested_at").alias("load_date")).agg(
+        F.count_distinct("coin_id").alias("n_quoted"),
+        F.count_distinct("dim_id").alias("n_in_catalog"),
+    )
+    loads = market_data_raw.groupBy(F.to_date("ingested_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("n_snapshots")
+    )
+    return loads.join(quoted, "load_date", "left").select(
+        "load_date",
+        "n_snapshots",
+        F.coalesce("n_quoted", F.lit(0)).cast("bigint").alias("n_quoted"),
+        F.coalesce("n_in_catalog", F.lit(0)).cast("bigint").alias("n_in_catalog"),
+        (F.coalesce("n_quoted", F.lit(0)) - F.coalesce("n_in_catalog", F.lit(0)))
+        .cast("bigint")
+        .alias("n_not_in_catalog"),
+    )

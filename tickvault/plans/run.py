@@ -183,6 +183,14 @@ def catalog_changes(spark, root):
     )
 
 
+def snapshot_coverage(spark, root):
+    s = _store(spark, root)
+    raw = s.market_data_raw
+    return analysis.snapshot_coverage(
+        raw, staging.stg_market_data_all(raw), marts.dim_coins(s.coins_list_raw)
+    )
+
+
 # ------------------------------------------------------------ data checks
 
 
