@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.operators.reconcile import first_per_key, top_k_per_key
+from tickvault.operators.reconcile import top_k_per_key
 from tickvault.plans import marts
 
 
@@ -224,32 +224,41 @@ def approx_catalog_size(entries: DataFrame, fact: DataFrame, rsd: float = 0.005)
     return estimate(entries, "catalog").unionByName(estimate(fact, "fact"))
 
 
+def _greatest_first(column: str) -> list:
+    """Sort-key parts under which a greater value wins and NULL loses."""
+    return [F.col(column).isNotNull(), F.col(column)]
+
+
 def current_market_state(quotes: DataFrame) -> DataFrame:
-    """Each coin's most recent quote across every landed snapshot."""
+    """Each coin's most recent quote across every landed snapshot.
+
+    The winner is the quote with the greatest last_updated (NULL last), then
+    the greatest ingested_at, the smallest position and the greatest price;
+    the remaining measures break any further tie, so the row taken is the
+    same on every run.  One grouping by coin yields both the winner (a
+    ``max_by`` over a sort-key struct) and the quote count: the quotes are
+    parsed once and combined map-side, so a coin quoted in a third of all
+    snapshots is reduced before the shuffle.
+    """
     rows = quotes.where(F.col("coin_id").isNotNull())
-    latest = first_per_key(
-        rows,
-        ["coin_id"],
-        [
-            F.desc_nulls_last("last_updated"),
-            F.desc_nulls_last("ingested_at"),
-            F.asc("position"),
-            F.desc_nulls_last("current_price"),
-        ],
-    )
-    counts = rows.groupBy("coin_id").agg(F.count(F.lit(1)).alias("n_quotes"))
-    return latest.join(counts, "coin_id").select(
-        "coin_id",
-        "symbol",
-        "name",
-        "current_price",
-        "market_cap",
-        "market_cap_rank",
-        "total_volume",
-        "last_updated",
-        "ingested_at",
-        "n_quotes",
-    )
+    rank = F.struct(
+        *_greatest_first("last_updated"),
+        *_greatest_first("ingested_at"),
+        -F.col("position"),
+        *_greatest_first("current_price"),
+        *_greatest_first("market_cap"),
+        *_greatest_first("total_volume"),
+        *_greatest_first("market_cap_rank"),
+        *_greatest_first("symbol"),
+        *_greatest_first("name"),
+    )
+    kept = ("symbol", "name", "current_price", "market_cap", "market_cap_rank", "total_volume",
+            "last_updated", "ingested_at")
+    best = rows.groupBy("coin_id").agg(
+        F.max_by(F.struct(*kept), rank).alias("best"),
+        F.count(F.lit(1)).alias("n_quotes"),
+    )
+    return best.select("coin_id", *[F.col(f"best.{c}").alias(c) for c in kept], "n_quotes")
 
 
 def stale_quotes(quotes: DataFrame) -> DataFrame:
