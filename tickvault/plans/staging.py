@@ -77,10 +77,20 @@ def stg_coins_list_lineage(coins_list_raw: DataFrame) -> DataFrame:
 def latest_snapshot_row(market_data_raw: DataFrame) -> DataFrame:
     """The single newest snapshot row (greatest ingested_at, then greatest payload).
 
-    Planned as ``TakeOrderedAndProject``: each task keeps its own best row, so
-    no shuffle of payloads happens whatever the table size.
+    The newest load time is found first from the ``ingested_at`` column alone
+    (a scalar subquery); the scan then receives it as a pushed filter, so
+    Parquet row groups of older loads are skipped by their statistics and
+    only the newest load's payloads are read.  The payload tie-break among
+    those is a ``TakeOrderedAndProject``: each task keeps its own best row, so
+    no payload is shuffled.  When every load time is NULL the NULL-time rows
+    compete, as under a plain descending sort.
     """
-    return market_data_raw.orderBy(F.desc("ingested_at"), F.desc("payload")).limit(1)
+    newest_time = market_data_raw.agg(F.max("ingested_at")).scalar()
+    return (
+        market_data_raw.where(F.col("ingested_at").eqNullSafe(newest_time))
+        .orderBy(F.desc("payload"))
+        .limit(1)
+    )
 
 
 def latest_snapshot(market_data_raw: DataFrame) -> DataFrame:
