@@ -84,3 +84,11 @@ def test_current_market_state_matches_brute_force(spark):
     assert got["alpha"]["n_quotes"] == 4
     assert got["beta"]["current_price"] == 3.0
     assert got["gamma"]["current_price"] == 6.0
+
+
+def test_current_market_state_combines_before_the_shuffle(spark):
+    configure_session(spark)
+    quotes = staging.stg_market_data_all(spark.createDataFrame(SNAPSHOTS, ENVELOPE))
+    text = analysis.current_market_state(quotes)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in text and "partial_count" in text
+    assert text.count("Exchange hashpartitioning") == 1
