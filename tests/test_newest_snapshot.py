@@ -1,7 +1,8 @@
 """Choosing the newest snapshot row, and reading only the newest load to do it.
 
 The rows are made up: two loads sharing the newest time (the greater payload
-wins), older loads, rows without a load time, and an empty table.
+wins), older loads, rows without a load time, and an empty table.  The last
+test reads the smallest given tables to check the single-coin report's scans.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from tickvault.plans import staging
+import pytest
+
+from tickvault.plans import run, staging
 from tickvault.schemas import ENVELOPE
 from tickvault.session import configure_session
 
@@ -61,3 +64,13 @@ def test_scan_skips_older_loads(spark, scratch_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualNullSafe(ingested_at,ScalarSubquery" in text
     assert [r["payload"] for r in df.collect()] == ['[{"id":"c5"}]']
+
+
+def test_one_coin_query_prunes_both_scans(spark, data_dir):
+    """The single-coin report reads one coin's history and the newest snapshot load only."""
+    root = os.path.join(data_dir, "sf0.001")
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} is missing")
+    text = run.recent_prices(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(coin_id,zentori)" in text
+    assert "EqualNullSafe(ingested_at,ScalarSubquery" in text
