@@ -274,3 +274,13 @@ def test_daily_run_from_requests(spark, store, scratch_dir):
                        os.path.join(scratch_dir, "report.parquet"))
     assert RawStore(spark, store).market_data_raw.count() == n + 1
     assert [r["payload"] for r in RawStore(spark, store).coins_list_raw.collect()] == [CATALOG_BODY]
+
+
+def test_appended_runs_never_share_a_response_id(spark, scratch_dir):
+    from tickvault.sources import rest
+
+    path = os.path.join(scratch_dir, "api_responses.parquet")
+    jobs.fetch_run(spark, rest.run_requests(spark), RecordedService, path, concurrency=2)
+    stored = jobs.fetch_run(spark, rest.run_requests(spark), RecordedService, path, concurrency=2)
+    ids = [r["response_id"] for r in stored.collect()]
+    assert len(ids) == 4 and len(set(ids)) == 4

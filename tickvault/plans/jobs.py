@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tickvault.functions import json as J
 from tickvault.operators import quality
@@ -291,6 +292,18 @@ def merge_backfill_into_fact(
 # ---------------------------------------------------------------- fetching
 
 
+def _next_response_id(spark: SparkSession, responses_path: str) -> int:
+    """One more than the greatest stored response_id; 0 for a new table."""
+    try:
+        stored = spark.read.schema(API_RESPONSES).parquet(responses_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return 0
+        raise
+    greatest = stored.agg(F.max("response_id")).first()[0]
+    return 0 if greatest is None else greatest + 1
+
+
 def fetch_run(
     spark: SparkSession,
     requests: DataFrame,
@@ -303,12 +316,16 @@ def fetch_run(
 
     A fetch is not repeatable, so its result is written before anything uses
     it: landing, screening and retries all read the stored responses.  Each
-    attempt gets a response_id unique within the run.
+    attempt gets a response_id above every id already stored at
+    ``responses_path``, so runs appended to one table never share an id and
+    the route log can tell a replay from a new response.  (One value, the
+    stored maximum, is brought to the driver.)
     """
     configure_session(spark)
+    base = _next_response_id(spark, responses_path)
     fetched = rest.fetch_responses(requests, make_transport, concurrency, retries)
     stored = fetched.select(
-        F.monotonically_increasing_id().alias("response_id"),
+        (F.lit(base) + F.monotonically_increasing_id()).alias("response_id"),
         *[c for c in API_RESPONSES.fieldNames() if c != "response_id"],
     )
     landing.as_typed(stored, API_RESPONSES).write.mode("append").parquet(responses_path)
