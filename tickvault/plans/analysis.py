@@ -84,6 +84,51 @@ def daily_returns(fact: DataFrame) -> DataFrame:
     )
 
 
+def price_spikes(fact: DataFrame, factor: float = 2.0, max_gap_days: int = 1) -> DataFrame:
+    """Single-day price spikes that revert on the next fact day: likely bad quotes.
+
+    Among each coin's dated fact rows with a positive price, a row is a spike
+    when its price is at least ``factor`` times both neighbours' prices (the
+    previous and next such rows, each at most ``max_gap_days`` away), or both
+    neighbours are at least ``factor`` times its price.  A real move persists,
+    so it fails the test on its second day; a one-day bad tick passes it.
+    Neighbours further apart than ``max_gap_days`` say nothing about a tick,
+    so such rows are never flagged.  The comparisons
+    multiply instead of dividing, so the threshold is exact.  The window is
+    per coin, bounded by the number of days.
+    """
+    rows = _dated(fact).where(F.col("price_usd") > 0)
+    w = _by_coin()
+    framed = rows.select(
+        "coin_id",
+        F.lag("price_date").over(w).alias("prev_date"),
+        F.lag("price_usd").over(w).alias("prev_price"),
+        "price_date",
+        "price_usd",
+        F.lead("price_date").over(w).alias("next_date"),
+        F.lead("price_usd").over(w).alias("next_price"),
+    )
+    f = F.lit(float(factor))
+    price, prev, nxt = F.col("price_usd"), F.col("prev_price"), F.col("next_price")
+    up = (price >= f * prev) & (price >= f * nxt)
+    down = (prev >= f * price) & (nxt >= f * price)
+    near = (F.datediff("price_date", "prev_date") <= max_gap_days) & (
+        F.datediff("next_date", "price_date") <= max_gap_days
+    )
+    return framed.where(prev.isNotNull() & nxt.isNotNull() & near & (up | down)).select(
+        "coin_id",
+        "price_date",
+        F.when(up, "up").otherwise("down").alias("direction"),
+        "prev_date",
+        "prev_price",
+        "price_usd",
+        "next_date",
+        "next_price",
+        (price / prev).alias("jump_ratio"),
+        (nxt / price).alias("revert_ratio"),
+    )
+
+
 def rolling_volatility(fact: DataFrame, days: int = 30) -> DataFrame:
     """Rolling sample standard deviation of daily log returns over ``days`` days.
 

@@ -98,6 +98,10 @@ def fact_coverage_gaps(spark, root):
     return analysis.fact_coverage_gaps(_fact(_store(spark, root), "all"))
 
 
+def price_spikes(spark, root, factor: float = 2.0, max_gap_days: int = 1):
+    return analysis.price_spikes(_fact(_store(spark, root), "all"), factor, max_gap_days)
+
+
 def daily_returns(spark, root):
     return analysis.daily_returns(_fact(_store(spark, root), "all"))
 
