@@ -3,15 +3,19 @@
 The dimension repeats one id and has a NULL id; the fact has a NULL coin, a
 NULL date, a NULL price, a repeated (coin, day) key, a repeated NULL key and
 a coin missing from the dimension.  Empty marts must report zero failures.
+The last test reads the smallest given tables to check the report's plan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import types as T
 
 from tickvault.operators import quality
+from tickvault.plans import run
 from tickvault.schemas import FACT_SCHEMA
 
 D = dt.date
@@ -88,3 +92,12 @@ def test_empty_marts_pass(spark):
     got, _, _ = report(spark, [], [])
     assert len(got) == 7
     assert all(row["failures"] == 0 and row["passed"] for row in got.values())
+
+
+def test_gate_builds_the_fact_once(spark, data_dir):
+    """The report over marts built from raw tables scans the history table a single time."""
+    root = os.path.join(data_dir, "sf0.001")
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} is missing")
+    plan = run.quality_gate(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("historical_prices_raw.parquet") == 1
