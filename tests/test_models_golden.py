@@ -105,3 +105,17 @@ def test_empty_newest_snapshot_has_no_fallback(spark):
     _, m, h = golden.frames(spark, markets=newest_empty)
     assert staging.stg_market_data(m).count() == 0
     assert marts.fact_coin_prices(h, m).count() == 6
+
+
+def test_keyed_and_aligned_history_agree_with_one_payload_per_coin(spark):
+    """With one backfill per coin, the literal keyed join pairs exactly what alignment pairs.
+
+    The golden history has one payload per coin, with a shorter, a longer and a
+    missing sibling array and an empty price series.
+    """
+    configure_session(spark)
+    _, _, h = golden.frames(spark)
+    order = ["coin_id", "price_date"]
+    assert rows(staging.stg_historical_prices(h), order) == rows(
+        staging.stg_historical_prices_keyed(h), order
+    )
