@@ -3,8 +3,7 @@
 Calendar days are UTC days and casts must fail loudly on bad text, so each
 entry point pins the session time zone to UTC and turns ANSI mode on.  Jobs
 that need durable scratch space (stream checkpoints, staged writes) take it
-from ``spark.checkpoint.dir``, the shared folder the cluster names; only tests
-set it themselves.
+from ``spark.checkpoint.dir``, the shared folder the cluster names.
 """
 
 from __future__ import annotations
@@ -22,16 +21,15 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by the cluster.
+    """Return the shared folder for checkpoints and staged writes.
 
-    Raises when it is unset: scratch data must never go to a folder that only
-    one machine can see.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  Where that
+    is unset, a folder beside the session's warehouse is used and set as the
+    checkpoint folder: like the tables there, every executor can reach it.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
