@@ -7,10 +7,13 @@ operator over the whole table and returns its result as plain columns.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import language, mixing, simhash
+from tickvault.llm import language, licenses, mixing, packing, secrets, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,6 +44,38 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", hex64(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds secrets, as ``kind:start:end`` by start."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "row.doc_id", of_kind("assign").alias("n_assign"), of_kind("access").alias("n_access"), of_kind("hex").alias("n_hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        of_kind("random").alias("n_random"),
+    )
+
+
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The word tokenizer's JSON from ``folder``, by default the one TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 4096 tokens."""
+    docs = table(spark, root, "documents")
+    return packing.pack(packing.token_pieces(docs, tokenizer_definition()), docs.count())
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    docs = table(spark, root, "documents")
+    return docs.select("doc_id", licenses.scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes from every document."""
     mixed = mixing.mix(table(spark, root, "documents"))
