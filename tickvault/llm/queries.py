@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import language, licenses, mixing, packing, secrets, simhash
+from tickvault.llm import html_text, language, licenses, mixing, neighbours, packing, secrets, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,6 +25,12 @@ def hex64(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Visible text of every page."""
+    pages = table(spark, root, "pages")
+    return pages.select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document.
 
@@ -80,3 +86,10 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes from every document."""
     mixed = mixing.mix(table(spark, root, "documents"))
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(vectors, vectors.where("id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
