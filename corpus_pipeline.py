@@ -13,13 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import language, mixing, packing, secrets, simhash
+from tickvault.llm import language, mixing, packing, secrets, simhash, small_batches
 from tickvault.llm.queries import table, tokenizer_definition
 from tickvault.session import checkpoint_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language; documents without a letter go."""
+    small_batches(spark)
     model = language.fit(docs)
     found = docs.withColumn("lang", language.predict(F.col("text"), model)["lang"])
     return found.where(F.col("lang") != language.UNDETERMINED)
@@ -27,6 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
+    small_batches(spark)
     return simhash.drop_near_duplicates(docs, width=3, radius=2)
 
 
@@ -44,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in sequences of 4096."""
+    small_batches(spark)
     return packing.pack(packing.token_pieces(docs, tokenizer_definition()), docs.count())
 
 

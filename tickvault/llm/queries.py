@@ -13,10 +13,23 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import html_text, language, licenses, mixing, neighbours, packing, secrets, simhash
+from tickvault.llm import (
+    html_text,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    repeats,
+    secrets,
+    simhash,
+    small_batches,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the folder; its texts will reach Python workers in small batches."""
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
@@ -65,6 +78,11 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that earlier ones hold."""
+    return repeats.repeated_passages(table(spark, root, "documents"))
+
+
 def tokenizer_definition(folder: str | None = None) -> str:
     """The word tokenizer's JSON from ``folder``, by default the one TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
