@@ -12,6 +12,7 @@ sequences at most, which is little beside the thousands it fills.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from math import ceil
@@ -25,10 +26,14 @@ from tokenizers import Tokenizer
 #: Documents for each group that is packed on its own.
 GROUP_DOCUMENTS = 10_000
 #: Words whose ids a worker remembers, which bounds its memory.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 400_000
 #: A special token of the vocabulary; it keeps words apart that are encoded in one call.
 SEPARATOR = "<|startoftext|>"
 SPECIAL = b"<|"
+#: A plain word with punctuation after it; the tokenizer takes each of the two as one unit.
+PLAIN = re.compile(r"([a-zà-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: How the vocabulary marks the last token of a unit.
+UNIT_END = "</w>"
 
 
 class WordEncoder:
@@ -41,33 +46,55 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(UNIT_END)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.used: set[bytes] = set()
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
         data = (text or "").encode("utf-8", "replace")
         words = (data if SPECIAL in data else data.lower()).split()
-        new = set(words).difference(self.known)
+        unique = set(words)
+        new = unique.difference(self.known)
+        self.used.update(unique.difference(new))
         if new:
             if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = set(words)
+                self.forget()
+                new = unique.difference(self.known)
             self.learn(list(new))
         return b"".join(map(self.known.__getitem__, words))
 
+    def forget(self) -> None:
+        """Keep only words that came up again, or none where those fill half the room."""
+        again = self.used if 2 * len(self.used) < CACHED_WORDS else ()
+        self.known = {word: self.known[word] for word in again}
+        self.used = set()
+
     def learn(self, words: list[bytes]) -> None:
-        special = [w for w in words if SPECIAL in w]
-        for word in special:
-            self.known[word] = self.ids(word.decode()).tobytes()
-        plain = [w for w in words if SPECIAL not in w]
-        for i in range(0, len(plain), 1000):
-            part = plain[i : i + 1000]
-            ids = self.ids(SEPARATOR.join(w.decode() for w in part))
-            ends = np.append(np.flatnonzero(ids == self.separator), len(ids)) * 4
-            data, start = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self.known[word] = data[start:end]
-                start = end + 4
+        split, other = {}, []
+        for word in words:
+            if SPECIAL not in word and (found := PLAIN.fullmatch(text := word.decode())):
+                split[word] = [part.encode() for part in found.groups() if part]
+            elif SPECIAL in word:
+                self.known[word] = self.ids(word.decode()).tobytes()
+            else:
+                other.append((word, text))
+        units = list({unit for parts in split.values() for unit in parts}.difference(self.known))
+        ids = self.ids(b" ".join(units).decode())
+        self.store(units, ids, np.flatnonzero(self.ends[ids]) + 1, 0)
+        for word, parts in split.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        if other:
+            ids = self.ids(SEPARATOR.join(text for _, text in other))
+            self.store([w for w, _ in other], ids, np.append(np.flatnonzero(ids == self.separator), len(ids)), 1)
+
+    def store(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
+        """Keep each word's ids, given where they end and how many ids stand between words."""
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.known[word] = data[start:end]
+            start = end + 4 * between
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
