@@ -280,7 +280,8 @@ def test_appended_runs_never_share_a_response_id(spark, scratch_dir):
     from tickvault.sources import rest
 
     path = os.path.join(scratch_dir, "api_responses.parquet")
-    jobs.fetch_run(spark, rest.run_requests(spark), RecordedService, path, concurrency=2)
+    first = jobs.fetch_run(spark, rest.run_requests(spark), RecordedService, path, concurrency=2)
+    earlier = {r["response_id"] for r in first.collect()}
     stored = jobs.fetch_run(spark, rest.run_requests(spark), RecordedService, path, concurrency=2)
     ids = [r["response_id"] for r in stored.collect()]
-    assert len(ids) == 4 and len(set(ids)) == 4
+    assert len(ids) == len(set(ids)) == 2 and len(earlier) == 2 and earlier.isdisjoint(ids)

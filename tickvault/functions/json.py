@@ -93,37 +93,47 @@ def array_of(v: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(_col(v), path, "array<variant>")
 
 
+def root_array(text: Column | str) -> Column:
+    """The elements of JSON text that is an array, as ARRAY<VARIANT>; NULL for other text.
+
+    Each element is parsed alone: VARIANT holds 128 MiB at most, which a whole
+    page can exceed, and would lose all its entries then.
+    """
+    return F.transform(F.from_json(_col(text), "array<string>"), parse)
+
+
 def double_encoded_text(text: Column | str) -> Column:
     """The content of JSON text that is a JSON string; NULL for any other kind."""
     return F.try_variant_get(parse(text), "$", "string")
 
 
-def strict_cast(text: Column, type_name: str) -> Column:
-    """Cast text to ``type_name`` failing on bad input (ANSI cast)."""
-    if type_name == "string":
-        return text
-    return text.cast(type_name)
-
-
 # A decimal or exponent number with no surrounding blanks.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer without fraction.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An ISO-8601 date and time, with or without seconds, fraction and offset.
+INSTANT_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+)
+PATTERNS = {"double": NUMBER_PATTERN, "bigint": INTEGER_PATTERN, "timestamp": INSTANT_PATTERN}
 
 
 def castable(text: Column, type_name: str) -> Column:
-    """True when ``text`` would pass the strict cast to ``type_name``.
+    """True when ``text`` passes the strict cast to ``type_name``.
 
     Doubles accept a decimal or exponent number without surrounding blanks,
-    integers need digits only (and must fit 64 bits), instants must parse as
-    ISO-8601.  NULL text is castable.
+    integers need digits only (and must fit 64 bits), instants must be an
+    ISO-8601 date and time.  NULL text is castable.
     """
-    if type_name == "double":
-        ok = text.rlike(NUMBER_PATTERN)
-    elif type_name == "bigint":
-        ok = text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()
-    elif type_name == "timestamp":
-        ok = text.try_cast("timestamp").isNotNull()
-    else:
-        ok = F.lit(True)
+    if type_name not in PATTERNS:
+        return F.lit(True)
+    ok = text.rlike(PATTERNS[type_name]) & text.try_cast(type_name).isNotNull()
     return text.isNull() | ok
+
+
+def strict_cast(text: Column, type_name: str) -> Column:
+    """Cast text to ``type_name``; text that isn't castable fails the job."""
+    if type_name not in PATTERNS:
+        return text if type_name == "string" else text.cast(type_name)
+    problem = F.raise_error(F.concat(F.lit("not a "), F.lit(type_name), F.lit(": "), text))
+    return F.when(castable(text, type_name), text.try_cast(type_name)).otherwise(problem.cast(type_name))

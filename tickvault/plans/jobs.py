@@ -139,15 +139,17 @@ def daily_job(
 ) -> DataFrame:
     """Replace the catalog, append the snapshot, rebuild, publish and check.
 
-    A failed catalog response fails the run before any write.  Every usable
-    snapshot response is appended.  Returns the published fact; a failed
+    A failed catalog response, or a snapshot that arrived with status 200 but
+    isn't JSON, fails the run before any write.  Every snapshot response with
+    status 200 is appended; other statuses leave the day without one.  Returns the published fact; a failed
     check raises QualityGateError (carrying the report and the fact) after
     publishing, and nothing is rolled back.
     """
     configure_session(spark)
     _require_usable(responses.where(R.is_catalog()), "catalog")
+    snaps = responses.where(R.is_markets() & (F.col("http_status") == 200))
+    _require_usable(snaps, "snapshot")
     refresh_catalog(spark, root, responses)
-    snaps = responses.where(R.is_markets() & R.usable())
     landing.append_rows(R.to_envelope(snaps).withColumn("coin_id", F.lit(None)), root,
                         "market_data_raw")
     dim, fact = publish_marts(spark, root, marts_root)
@@ -312,7 +314,7 @@ def fetch_run(
     concurrency: int = 8,
     retries: int = 0,
 ) -> DataFrame:
-    """Fetch a run's requests and store the responses once, then read them back.
+    """Fetch a run's requests and store the responses once, then read this run's back.
 
     A fetch is not repeatable, so its result is written before anything uses
     it: landing, screening and retries all read the stored responses.  Each
@@ -329,7 +331,8 @@ def fetch_run(
         *[c for c in API_RESPONSES.fieldNames() if c != "response_id"],
     )
     landing.as_typed(stored, API_RESPONSES).write.mode("append").parquet(responses_path)
-    return spark.read.schema(API_RESPONSES).parquet(responses_path)
+    every = spark.read.schema(API_RESPONSES).parquet(responses_path)
+    return every.where(F.col("response_id") >= base)
 
 
 # ---------------------------------------------------------------- upkeep

@@ -22,7 +22,7 @@ from tickvault.schemas import MARKET_COLUMNS, MARKET_FIELDS
 def _catalog_entries(coins_list_raw: DataFrame) -> DataFrame:
     """One row per catalog array element: coin_id, symbol, name."""
     return coins_list_raw.select(
-        F.explode(J.array_of(J.parse("payload"))).alias("entry"),
+        F.explode(J.root_array("payload")).alias("entry"),
     ).select(
         J.member_text("entry", "id").alias("coin_id"),
         J.member_text("entry", "symbol").alias("symbol"),
@@ -58,7 +58,7 @@ def stg_coins_list_lineage(coins_list_raw: DataFrame) -> DataFrame:
         pages.select(
             "ingested_at",
             "page_order",
-            F.posexplode(J.array_of(J.parse("payload"))).alias("position", "entry"),
+            F.posexplode(J.root_array("payload")).alias("position", "entry"),
         )
         .select(
             J.member_text("entry", "id").alias("coin_id"),
@@ -99,7 +99,7 @@ def latest_snapshot(market_data_raw: DataFrame) -> DataFrame:
         "ingested_at",
         "source_endpoint",
         "payload",
-        F.array_size(J.array_of(J.parse("payload"))).cast("bigint").alias("n_elements"),
+        F.array_size(J.root_array("payload")).cast("bigint").alias("n_elements"),
     )
 
 
@@ -111,7 +111,7 @@ def _quotes(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     exploded = snapshots.select(
         "ingested_at",
         *keep,
-        F.posexplode(J.array_of(J.parse("payload"))).alias("position", "quote"),
+        F.posexplode(J.root_array("payload")).alias("position", "quote"),
     )
     typed = [
         J.strict_cast(J.member_text("quote", key), type_name).alias(name)

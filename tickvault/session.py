@@ -14,7 +14,11 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def configure_session(spark: SparkSession) -> SparkSession:
-    """Pin UTC and ANSI casts for the current session and return it."""
+    """Pin UTC and ANSI casts for the current session and return it.
+
+    An object that repeats a key is valid JSON; its last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
     return spark
