@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import quality
-from tickvault.plans import analysis, audits, marts, staging
+from tickvault.plans import analysis, audits, marts, staging, timelines
 from tickvault.session import configure_session
 from tickvault.sources import responses as R
 from tickvault.sources.raw import RawStore
@@ -230,6 +230,32 @@ def quality_gate(spark, root):
     return quality.quality_report(marts.dim_coins(s.coins_list_raw), _fact(s))
 
 
+# ------------------------------------------------------------ views over time
+
+
+def dim_coins_history(spark, root):
+    return timelines.dim_coins_history(_store(spark, root).run_responses)
+
+
+def labelled_prices(spark, root):
+    s = _store(spark, root)
+    return timelines.labelled_prices(_fact(s, "all"), timelines.dim_coins_history(s.run_responses))
+
+
+def price_revisions(spark, root):
+    s = _store(spark, root)
+    return timelines.price_revisions(s.historical_prices_raw, s.market_data_raw)
+
+
+def market_index(spark, root):
+    return timelines.market_index(_fact(_store(spark, root), "all"))
+
+
+def backfill_plan(spark, root):
+    s = _store(spark, root)
+    return timelines.backfill_plan(marts.dim_coins(s.coins_list_raw), _fact(s, "all"))
+
+
 # ------------------------------------------------------------ landing audits
 
 

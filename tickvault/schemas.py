@@ -32,6 +32,9 @@ API_RESPONSES = T.StructType(
     ]
 )
 
+# Responses of several runs; run_at is the start of the run that asked for them.
+RUN_RESPONSES = T.StructType([T.StructField("run_at", T.TimestampType()), *API_RESPONSES.fields])
+
 CATALOG_ENDPOINT = "/coins/list"
 MARKETS_ENDPOINT = "/coins/markets"
 HISTORY_SUFFIX = "/market_chart"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from tickvault.schemas import API_RESPONSES, ENVELOPE
+from tickvault.schemas import API_RESPONSES, ENVELOPE, RUN_RESPONSES
 
 
 def table_path(root: str, name: str) -> str:
@@ -58,3 +58,7 @@ class RawStore:
     @property
     def api_responses(self) -> DataFrame:
         return read_table(self.spark, self.root, "api_responses", API_RESPONSES)
+
+    @property
+    def run_responses(self) -> DataFrame:
+        return read_table(self.spark, self.root, "run_responses", RUN_RESPONSES)
