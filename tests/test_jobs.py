@@ -221,7 +221,7 @@ def test_quarantine_keeps_every_unlandable_response(spark, scratch_dir):
     assert kept == {rid: s for rid, s in statuses.items() if s != "ok"}
 
 
-def test_repair_writes_double_encoded_payloads_back(spark, store):
+def test_repair_adds_what_double_encoded_payloads_hold_once(spark, store):
     doubled = [(golden.ts("2024-01-06T00:00:00Z"), "eps", "/coins/eps/market_chart",
                 json.dumps(HISTORY_BODY))]
     landing.append_rows(spark.createDataFrame(doubled, RawStore(spark, store).historical_prices_raw
@@ -229,11 +229,27 @@ def test_repair_writes_double_encoded_payloads_back(spark, store):
     before = RawStore(spark, store).historical_prices_raw.count()
     jobs.repair_double_encoded_tables(spark, store)
     raw = RawStore(spark, store).historical_prices_raw
-    assert raw.count() == before
-    payloads = {r["coin_id"]: r["payload"] for r in raw.collect()}
-    assert payloads["eps"] == HISTORY_BODY
+    assert raw.count() == before + 1
     points = marts.staging.stg_historical_prices(raw).where("coin_id = 'eps'").count()
     assert points == 2
+    jobs.repair_double_encoded_tables(spark, store)
+    assert RawStore(spark, store).historical_prices_raw.count() == before + 1
+
+
+def test_unfinished_catalog_version_is_not_read(spark, store):
+    jobs.refresh_catalog(spark, store, daily_responses(spark))
+    # A write that was killed leaves its folder without the mark of a finished one.
+    os.makedirs(os.path.join(store, "coins_list_raw.versions", "000000000002", "_temporary"))
+    assert [r["payload"] for r in RawStore(spark, store).coins_list_raw.collect()] == [CATALOG_BODY]
+    jobs.refresh_catalog(spark, store, daily_responses(spark))
+    assert RawStore(spark, store).coins_list_raw.count() == 1
+
+
+def test_published_marts_are_found_by_a_new_session(spark, store, scratch_dir):
+    _, fact = jobs.publish_marts(spark, store, os.path.join(scratch_dir, "marts"))
+    later = spark.newSession()
+    assert later.table("fact_coin_prices").count() == fact.count() > 0
+    assert later.table("dim_coins").count() == 4
 
 
 def test_raw_envelope_wraps_and_checks_payloads(spark):

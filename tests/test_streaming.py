@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
 from tickvault.plans import marts, staging
 from tickvault.schemas import API_RESPONSES, ENVELOPE
 from tickvault.session import configure_session
+from tickvault.sources import landing
 from tickvault.streaming import increments
 from tests.test_jobs import history_responses, daily_responses
 
@@ -126,8 +128,37 @@ def test_response_landing_routes_each_response_once(spark, scratch_dir):
     }
     assert counts == {"coins_list_raw": 2, "market_data_raw": 1, "historical_prices_raw": 3,
                       "quarantine": 4}
-    # A replay of already-landed responses adds nothing.
-    for row in rest[:3]:
-        increments.route_batch(spark, spark.createDataFrame([row], API_RESPONSES), root)
-    assert spark.read.parquet(os.path.join(root, "historical_prices_raw.parquet")).count() == 3
-    assert spark.read.parquet(os.path.join(root, "quarantine.parquet")).count() == 4
+
+
+def test_batch_cut_short_lands_the_rest_once(spark, scratch_dir, monkeypatch):
+    configure_session(spark)
+    root, staged = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "landing", "_batches", "0")
+    body = [tuple(r) for r in daily_responses(spark).collect()]
+    # Two responses that differ in nothing but their id both land.
+    batch = spark.createDataFrame([*body, (99, *body[1][1:])], API_RESPONSES)
+    land_once, done = landing.land_once, []
+
+    def stop_after_two(rows, folder, into, name):
+        if len(done) == 2:
+            raise KeyboardInterrupt
+        done.append(name)
+        land_once(rows, folder, into, name)
+
+    monkeypatch.setattr(landing, "land_once", stop_after_two)
+    with pytest.raises(KeyboardInterrupt):
+        increments.route_batch(batch, root, staged)
+    monkeypatch.undo()
+    for _ in range(2):
+        increments.route_batch(batch, root, staged)
+    count = lambda name: spark.read.parquet(os.path.join(root, f"{name}.parquet")).count()
+    assert [count(n) for n in ("coins_list_raw", "market_data_raw", "response_routes")] == [1, 2, 3]
+
+
+def test_fact_is_seeded_again_after_a_killed_seed(spark, scratch_dir):
+    configure_session(spark)
+    root = golden.write_store(spark, os.path.join(scratch_dir, "raw"))
+    fact = os.path.join(scratch_dir, "fact")
+    os.makedirs(os.path.join(fact, "_temporary"))
+    got = increments.stream_daily_increment(spark, root, fact, os.path.join(scratch_dir, "ckpt"))
+    _, m, h = golden.frames(spark)
+    assert sorted_rows(got) == sorted_rows(marts.fact_all_snapshots(h, m))

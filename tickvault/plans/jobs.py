@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tickvault.functions import json as J
 from tickvault.operators import quality
-from tickvault.plans import marts
-from tickvault.schemas import API_RESPONSES, FACT_COLUMNS, FACT_SCHEMA
+from tickvault.plans import audits, marts
+from tickvault.schemas import API_RESPONSES, FACT_COLUMNS, FACT_SCHEMA, RAW_TABLES
 from tickvault.session import configure_session
 from tickvault.sources import landing, rest
 from tickvault.sources import responses as R
@@ -110,20 +109,13 @@ def build_marts(spark: SparkSession, root: str, snapshots: str = "latest"):
 def publish_marts(spark: SparkSession, root: str, marts_root: str) -> tuple[DataFrame, DataFrame]:
     """Store dim_coins and fact_coin_prices (by price_date) and publish them by name.
 
-    A rerun replaces both tables.  Returns the stored tables read back, also
-    registered as temporary views named dim_coins and fact_coin_prices.
+    A rerun replaces both tables.  Returns the stored tables, read by name.
     """
     configure_session(spark)
     dim, fact = build_marts(spark, root)
     landing.write_mart(dim, marts_root, DIM_SCHEMA_NAME)
     landing.write_mart(fact, marts_root, FACT_NAME, partition_by="price_date")
-    dim_back = landing.publish_view(
-        spark, read_table(spark, marts_root, DIM_SCHEMA_NAME, dim.schema), DIM_SCHEMA_NAME
-    )
-    fact_back = landing.publish_view(
-        spark, landing.read_mart(spark, marts_root, FACT_NAME, FACT_SCHEMA), FACT_NAME
-    )
-    return dim_back, fact_back
+    return spark.table(DIM_SCHEMA_NAME), spark.table(FACT_NAME).select(*FACT_COLUMNS)
 
 
 def check_and_report(
@@ -350,29 +342,18 @@ def quarantine_responses(spark: SparkSession, responses: DataFrame, quarantine_p
     return R.screen_responses(responses)
 
 
-def repair_double_encoded_tables(spark: SparkSession, root: str,
-                                 names=("coins_list_raw", "market_data_raw",
-                                        "historical_prices_raw")) -> None:
-    """Rewrite each raw table with double-encoded payloads replaced by their content.
+def repair_double_encoded_tables(spark: SparkSession, root: str, names=RAW_TABLES) -> None:
+    """Append what double-encoded payloads hold to their raw tables.
 
-    Only a payload that is a JSON string holding a JSON array or object is
-    replaced; every other row is kept as it is, repeats included.  Each table
-    is rewritten through a staged copy (see landing.replace_table).
+    The rows as landed stay and stage to nothing, so each response is staged
+    once, by batch jobs and by streams that have already passed the original.
+    Only valid JSON arrays and objects are taken, and none that is stored
+    already: a second repair adds nothing.
     """
     configure_session(spark)
     for name in names:
-        table = read_table(spark, root, name)
-        inner = J.double_encoded_text("payload")
-        fixable = (J.text_kind("payload") == "string") & J.text_kind(inner).isin("array", "object")
-        repaired = table.select(
-            "ingested_at",
-            "coin_id",
-            "source_endpoint",
-            F.when(F.coalesce(fixable, F.lit(False)), inner).otherwise(F.col("payload")).alias(
-                "payload"
-            ),
-        )
-        landing.replace_table(spark, repaired, root, name)
+        found = audits.repair_double_encoded({name: read_table(spark, root, name)})
+        landing.append_rows(landing.new_rows_only(spark, found, root, name), root, name)
 
 
 def raw_envelope(payloads: DataFrame, payload: str = "payload", coin_id: str | None = None,

@@ -20,10 +20,46 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def versions_path(root: str, name: str) -> str:
+    """Folder of the versions of a table that is replaced whole."""
+    return f"{root.rstrip('/')}/{name}.versions"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its own type."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def listed(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if there is no such folder."""
+    fs, hadoop_path = file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+
+def versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """All versions of a table, oldest first, unfinished ones included."""
+    return listed(spark, versions_path(root, name))
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where table ``name`` is read from: its newest finished version, if it has any."""
+    folder = versions_path(root, name)
+    for version in reversed(versions(spark, root, name)):
+        if exists(spark, f"{folder}/{version}/_SUCCESS"):
+            return f"{folder}/{version}"
+    return table_path(root, name)
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema=ENVELOPE) -> DataFrame:
     """Read one stored table with its fixed schema; empty when never written."""
     try:
-        return spark.read.schema(schema).parquet(table_path(root, name))
+        return spark.read.schema(schema).parquet(current_path(spark, root, name))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -37,9 +73,6 @@ class RawStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return table_path(self.root, name)
-
     def envelope(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name, ENVELOPE)
 

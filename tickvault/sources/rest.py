@@ -82,8 +82,8 @@ def _fetch_partition(make_transport: TransportFactory, retries: int, backoff: fl
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
         for batch in batches:
-            out = []
             for request in batch.to_dict("records"):
+                out = []
                 for attempt in range(1, retries + 2):
                     started = dt.datetime.now(dt.timezone.utc)
                     status, body, error = None, None, None
@@ -99,8 +99,9 @@ def _fetch_partition(make_transport: TransportFactory, retries: int, backoff: fl
                         break
                     if attempt <= retries:
                         time.sleep(backoff * attempt)
-            frame = pd.DataFrame(out, columns=[*batch.columns, *(f.name for f in FETCH_FIELDS)])
-            yield frame.astype({"attempt": "Int32", "http_status": "Int32"})
+                # Handed on at once, so a task holds the bodies of one request only.
+                frame = pd.DataFrame(out, columns=[*batch.columns, *(f.name for f in FETCH_FIELDS)])
+                yield frame.astype({"attempt": "Int32", "http_status": "Int32"})
 
     return run
 

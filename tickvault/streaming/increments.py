@@ -11,7 +11,7 @@ again.  Every sink is written so that such a replayed batch adds nothing:
   idempotent, rewriting only the dates the batch touches;
 * the landing monitor keeps running counts in Spark's state store and
   rewrites its small result table each batch;
-* response landing skips rows already present in their destination.
+* response landing stages each batch once and moves its files into the tables.
 
 No watermark is set anywhere: stale quotes and late rows must still count.
 ``run_until_caught_up`` runs a query with ``availableNow`` and returns when
@@ -21,6 +21,8 @@ scheduled catch-up run and a continuously running job.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +39,7 @@ from tickvault.schemas import API_RESPONSES, ENVELOPE
 from tickvault.session import configure_session
 from tickvault.sources import landing
 from tickvault.sources import responses as R
-from tickvault.sources.raw import read_table, table_path
+from tickvault.sources.raw import exists, read_table, table_path
 
 
 def read_stream(spark: SparkSession, path: str, schema=ENVELOPE, max_files: int | None = None
@@ -112,14 +114,14 @@ def stream_daily_increment(
 ) -> DataFrame:
     """Fold newly landed snapshots into a stored daily fact.
 
-    The fact is seeded from the landed history when it does not exist yet;
+    The fact is seeded from the landed history unless a finished one exists;
     each batch's quotes then merge into it by the fact's choice rule,
     rewriting only the dates they touch.  After any batching, replay or
     arrival order the stored fact equals the all-snapshots rebuild.  Returns
     the stored fact read back (five columns).
     """
     configure_session(spark)
-    if not _exists(spark, fact_path):
+    if not exists(spark, f"{fact_path}/_SUCCESS"):
         history = read_table(spark, raw_root, "historical_prices_raw")
         write_stored_fact(marts.history_candidates(history), fact_path)
 
@@ -135,13 +137,6 @@ def stream_daily_increment(
     return read_stored_fact(spark, fact_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 # ------------------------------------------------------------ landing monitor
 
 
@@ -207,47 +202,40 @@ def destination() -> F.Column:
     )
 
 
-def route_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
+def route_batch(batch: DataFrame, root: str, staged: str) -> None:
     """Land one batch of responses: raw tables, quarantine and the route log.
 
-    Responses already in the route log are skipped, and so are rows already
-    present in their destination (a batch cut short between its appends and
-    its log entry), so each response lands exactly once.
+    ``staged`` is a folder of this batch alone.  Each part lands once even if
+    the batch is cut short and run again (see landing.land_once), and no stored
+    payload is read for it.
     """
-    logged = read_table(spark, root, ROUTES, ROUTE_SCHEMA).select("response_id")
-    fresh = batch.join(logged, "response_id", "left_anti")
-    routed = fresh.withColumn("destination", destination()).persist()
+    routed = batch.withColumn("destination", destination()).persist()
+    parts = {name: R.to_envelope(routed.where(F.col("destination") == name)) for name in DESTINATIONS}
+    parts[QUARANTINE] = routed.where(F.col("destination") == QUARANTINE).drop("destination")
+    parts[ROUTES] = routed.select("response_id", "destination")
     try:
-        for name in DESTINATIONS:
-            rows = R.to_envelope(routed.where(F.col("destination") == name))
-            landing.append_rows(landing.new_rows_only(spark, rows, root, name), root, name)
-        quarantined = routed.where(F.col("destination") == QUARANTINE).drop("destination")
-        _append_new_ids(spark, quarantined, root, QUARANTINE)
-        _append_new_ids(spark, routed.select("response_id", "destination"), root, ROUTES)
+        for name, rows in parts.items():
+            landing.land_once(rows, f"{staged}/{name}", root, name)
     finally:
         routed.unpersist()
 
 
-def _append_new_ids(spark: SparkSession, rows: DataFrame, root: str, name: str) -> None:
-    stored = read_table(spark, root, name, rows.schema).select("response_id")
-    rows.join(stored, "response_id", "left_anti").write.mode("append").parquet(
-        table_path(root, name)
-    )
-
-
 def stream_response_landing(
     spark: SparkSession, responses_path: str, root: str, checkpoint: str,
     max_files: int | None = None,
 ) -> DataFrame:
     """Route fetched responses to their raw tables or quarantine as they arrive.
 
+    Batches are staged under ``root``, apart for each checkpoint folder.
     Returns the route log read back: response_id and destination.
     """
     configure_session(spark)
     source = read_stream(spark, responses_path, API_RESPONSES, max_files)
 
+    staged = f"{root.rstrip('/')}/_batches/{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        route_batch(batch.sparkSession, batch, root)
+        route_batch(batch, root, f"{staged}/{batch_id}")
 
     run_until_caught_up(source.writeStream.foreachBatch(land), checkpoint, "response_landing")
     return read_table(spark, root, ROUTES, ROUTE_SCHEMA)
