@@ -176,7 +176,7 @@ STORED_FACT_COLUMNS = (*FACT_COLUMNS, "source", "priority", "observed_at", "inge
 def write_stored_fact(candidates: DataFrame, fact_path: str) -> None:
     """Choose per (coin_id, price_date) and store the winners by price_date."""
     chosen = marts.choose_daily(candidates).select(*STORED_FACT_COLUMNS)
-    chosen.repartition("price_date").write.mode("overwrite").partitionBy("price_date").parquet(
+    landing.one_task_per_date(chosen).write.mode("overwrite").partitionBy("price_date").parquet(
         fact_path
     )
 
@@ -236,7 +236,7 @@ def merge_candidates(spark: SparkSession, candidates: DataFrame, fact_path: str)
             return 0
         touched = read_stored_fact(spark, fact_path, with_lineage=True).where(touched_filter)
         merged = marts.choose_daily(touched.unionByName(candidates)).select(*STORED_FACT_COLUMNS)
-        merged.repartition("price_date").write.mode("overwrite").partitionBy("price_date").parquet(
+        landing.one_task_per_date(merged).write.mode("overwrite").partitionBy("price_date").parquet(
             staged
         )
         rows = spark.read.schema(STORED_FACT_SCHEMA).parquet(staged).select(*STORED_FACT_COLUMNS)
@@ -246,7 +246,7 @@ def merge_candidates(spark: SparkSession, candidates: DataFrame, fact_path: str)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            rows.write.mode("overwrite").partitionBy("price_date").parquet(fact_path)
+            landing.one_task_per_date(rows).write.mode("overwrite").partitionBy("price_date").parquet(fact_path)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         return n

@@ -66,7 +66,8 @@ class HttpTransport:
     def __call__(self, request: dict) -> tuple[int, str]:
         params = json.loads(request.get("params") or "{}")
         query = urllib.parse.urlencode(params)
-        url = f"{self.base_url}{request['source_endpoint']}" + (f"?{query}" if query else "")
+        endpoint = urllib.parse.quote(request["source_endpoint"])
+        url = f"{self.base_url}{endpoint}" + (f"?{query}" if query else "")
         req = urllib.request.Request(url, headers=self.headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
