@@ -212,6 +212,15 @@ def test_ndjson_bad_line_fails_the_read(spark, scratch_dir):
         landing.load_ndjson(spark, path).collect()
 
 
+@pytest.mark.parametrize("fields", ['"coin_id":{"x":5},"source_endpoint":"x"', '"coin_id":null,"source_endpoint":7'])
+def test_ndjson_text_of_another_type_fails_the_read(spark, scratch_dir, fields):
+    path = os.path.join(scratch_dir, "part-0.json")
+    with open(path, "w") as f:
+        f.write('{"ingested_at":"2024-01-01T00:00:00.000000Z",' + fields + ',"payload":[]}\n')
+    with pytest.raises(Exception, match="must be a string or null"):
+        landing.load_ndjson(spark, path).collect()
+
+
 def test_quarantine_keeps_every_unlandable_response(spark, scratch_dir):
     path = os.path.join(scratch_dir, "quarantine.parquet")
     screened = jobs.quarantine_responses(spark, history_responses(spark), path)
