@@ -5,7 +5,7 @@ document with a smaller id.  Such strings are found as in the blockwise construc
 of a suffix array: a difference-cover sample of all suffixes is compared first, and
 the other suffixes one bucket at a time, only where the sample says that they tie.
 
-* Texts are stored in blocks of a few megabytes, which later steps read.
+* Texts are stored in blocks of about a megabyte, which later steps read.
 * Of every 31 positions, the six of the cover are sampled.  Two equal windows always
   have a sampled position in common, with equal ``PIECE`` bytes from there on.
 * A block sends the sorted hashes of its strings to the buckets in packed form, each
@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ WINDOW = 50
 PERIOD, COVER = 31, np.array([0, 1, 3, 8, 12, 18])
 PIECE = WINDOW - PERIOD + 1
 #: Bytes and documents after which a block ends, and strings that a bucket is meant for.
-BLOCK_BYTES, BLOCK_DOCS, BUCKET = 4 << 20, 1 << 15, 1 << 21
+BLOCK_BYTES, BLOCK_DOCS, BUCKET = 1 << 20, 1 << 15, 1 << 21
 #: Hash bits that tell sampled strings apart; the others hold the document's place in its block.
 PIECE_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 BLOCKS = "ids array<bigint>, sizes array<bigint>, digests array<string>, texts binary, n_bytes bigint"
@@ -56,6 +57,17 @@ def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
     return found
 
 
+def among(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which hashes are in a sorted list; most of the others fail on their first 20 bits."""
+    known = np.zeros(1 << 20, bool)
+    known[listed >> np.uint64(44)] = True
+    found = known[hashes >> np.uint64(44)]
+    maybe = np.flatnonzero(found)
+    near = np.searchsorted(listed, hashes[maybe])
+    found[maybe] = listed[np.minimum(near, len(listed) - 1)] == hashes[maybe] if len(maybe) else False
+    return found
+
+
 def pack(values: np.ndarray) -> bytes:
     """64-bit numbers, compressed byte plane by byte plane."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
@@ -76,6 +88,7 @@ class Block:
         self.ends = np.cumsum(self.sizes)
         self.doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
 
+    @cached_property
     def sample(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the cover that start a whole piece, and the pieces' hashes."""
         at = (np.arange(0, len(self.data), PERIOD)[:, None] + COVER).ravel()
@@ -85,7 +98,7 @@ class Block:
 
     def pieces(self) -> tuple[np.ndarray, np.ndarray]:
         """Different sampled pieces in order, and whether several documents here hold them."""
-        at, hashes = self.sample()
+        at, hashes = self.sample
         both = np.sort(hashes | self.doc[at].astype(np.uint64))
         pieces = both & PIECE_BITS
         first = np.flatnonzero(np.diff(pieces, prepend=~pieces[:1]))
@@ -94,16 +107,14 @@ class Block:
 
     def windows(self, shared: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, ...]:
         """Starts of windows around shared pieces, their different hashes, first places and numbers."""
-        at, hashes = self.sample()
-        if len(shared):
-            at = at[shared[np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)] == hashes]
-        else:
-            at = at[:0]
-        change = np.bincount(np.maximum(at - PERIOD + 1, 0), minlength=len(self.data) + 1)
-        change[at + 1] -= 1
+        at, hashes = self.sample
+        at = at[among(hashes, shared)]
+        change = np.zeros(PERIOD + len(self.data), np.int8)
+        change[at] += 1
+        change[at + PERIOD] -= 1
         copied = np.zeros(len(self.ids), bool)
         copied[copies] = True
-        starts = np.flatnonzero(np.cumsum(change) > 0)
+        starts = np.flatnonzero(np.cumsum(change, dtype=np.int8)[PERIOD - 1 :])
         doc = self.doc[starts]
         starts = starts[(starts + WINDOW <= self.ends[doc]) & ~copied[doc]]
         return starts, *np.unique(string_hashes(self.data, starts, WINDOW), return_index=True, return_inverse=True)
@@ -184,10 +195,10 @@ def without_repeats(row) -> pd.DataFrame:
     block, (starts, _, first, number) = shared_windows(row)
     own = block.ids[block.doc[starts]]
     starts = starts[bits_of(row.earlier)[number] | (own > own[first][number])]
-    change = np.zeros(len(block.data) + 1, np.int32)
+    change = np.zeros(len(block.data) + 1, np.int8)
     change[starts] += 1
     change[starts + WINDOW] -= 1
-    gone = np.cumsum(change[:-1]) > 0
+    gone = np.cumsum(change[:-1], dtype=np.int8) > 0
     copies, rows = set(places(row.copies).tolist()), []
     for i, (doc, size, end) in enumerate(zip(block.ids, block.sizes, block.ends, strict=True)):
         lost = gone[end - size : end] if i not in copies else np.full(size, size >= WINDOW)
