@@ -18,6 +18,7 @@ Order within a bucket is by hash, as only equal strings matter.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -221,7 +222,7 @@ def each_row(work: Callable) -> Callable:
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession):
-    """Let Spark delete the shuffle files of a query as soon as it ends."""
+    """Let Spark delete a query's shuffle files once its result is written."""
     name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(name)
     spark.conf.set(name, "true")
@@ -231,6 +232,14 @@ def short_lived_shuffles(spark: SparkSession):
         spark.conf.set(name, before)
 
 
+def stored(result: DataFrame) -> DataFrame:
+    """The result as a table in the shared folder."""
+    spark = result.sparkSession
+    path = f"{checkpoint_root(spark)}/repeats-{uuid.uuid4().hex}.parquet"
+    result.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def copied_places(blocks: DataFrame) -> DataFrame:
     """For each block the places of documents whose whole text an earlier one has."""
     listed = blocks.select("block", F.posexplode(F.arrays_zip("ids", "digests")).alias("place", "doc")).select("block", "place", "doc.*")
@@ -252,7 +261,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     with short_lived_shuffles(spark):
         blocks = texts.where("id IS NOT NULL").mapInPandas(text_blocks, BLOCKS).select(F.monotonically_increasing_id().alias("block"), "*").checkpoint()
         size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-        copies = copied_places(blocks).checkpoint()
+        copies = stored(copied_places(blocks))
         shared = answered(blocks, sampled_parts(size * len(COVER) // PERIOD // BUCKET + 1), several_hold, "shared")
         marked = blocks.join(shared, "block", "left").join(copies, "block", "left")
         earlier = answered(marked, window_parts(size // 4 // BUCKET + 1), smaller_holds, "earlier")
@@ -286,4 +295,4 @@ def answered(blocks: DataFrame, send: Callable, judge: Callable, name: str) -> D
     """Every block's answers from all buckets, stored."""
     sent = blocks.mapInPandas(each_row(send), PARTS)
     answers = sent.groupBy("bucket").applyInPandas(lambda group: answer(group, judge), ANSWERS)
-    return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "n", "bits")).alias(name)).checkpoint()
+    return stored(answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "n", "bits")).alias(name)))
