@@ -45,9 +45,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 4096."""
+    """Place the documents' tokens in sequences of 4096; each piece carries its token ids.
+
+    The ids travel with the pieces because mixing repeats documents, so their ids
+    don't tell rows apart.  A text has at most one token a byte, which bounds the
+    pieces and with them the ids that a task holds.
+    """
     small_batches(spark)
-    return packing.pack(packing.token_pieces(docs, tokenizer_definition()), docs.count())
+    n, octets = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return packing.pack(packing.token_pieces(docs, tokenizer_definition(), with_ids=True), n + octets // 4096)
 
 
 def with_length(docs: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """The corpus pipeline on made-up documents; the credential is made up for the test."""
 
 import os
+from collections import Counter
 
 import pytest
 
+from tickvault.llm import packing
+from tickvault.llm.queries import tokenizer_definition
+
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -33,3 +37,6 @@ def test_stages_take_effect(spark, scratch_dir):
     assert redacted[53].text == english + "[secret]" and redacted[53].n_chars == len(redacted[53].text)
     packed = corpus_pipeline.pack_sequences(spark, docs, scratch_dir).collect()
     assert len(packed) == len(kept["source mixing"])
+    words = packing.WordEncoder(tokenizer_definition())
+    expected = Counter((r.doc_id, words.encode(r.text) + (1).to_bytes(4, "little")) for r in kept["source mixing"])
+    assert Counter((p.doc_id, bytes(p.ids)) for p in packed) == expected
