@@ -24,6 +24,18 @@ def test_recall_and_exact_scores(spark):
     assert hits >= 0.9 * 600
 
 
+def test_small_tables_are_searched_well(spark):
+    rng = np.random.default_rng(5)
+    for size, recall in ((21, 1.0), (400, 1.0), (2000, 0.95)):
+        data = rng.standard_normal((size, 64))
+        vectors = spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(data)], SCHEMA)
+        asked = range(0, size, max(1, size // 40))
+        found = neighbours.nearest(vectors, vectors.where(f"id % {asked.step} = 0"), 20).collect()
+        best = {(q, i) for q in asked for i in [i for i in np.argsort(-data @ data[q]) if i != q][:20]}
+        assert len(found) == len(best)
+        assert len(best & {(r.query_id, r.id) for r in found}) >= recall * len(best)
+
+
 def test_odd_vectors_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, 2.0, 3.0]]

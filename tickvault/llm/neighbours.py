@@ -24,6 +24,8 @@ TREES = 48
 BITS = 16
 #: Matches to collect over all trees before a query stops ascending, for each vector of a block.
 MATCHES = 0.6
+#: Different vectors of a block to collect at least, for each neighbour asked for; smaller blocks are searched whole.
+SPARE = 10
 #: Vectors, and queries, of a block; smaller tables are still split, to use several tasks.
 BLOCK, LEAST_BLOCKS = 16_384, 8
 
@@ -43,9 +45,21 @@ class PrefixForest:
         sides = (vectors @ self.planes > 0).reshape(len(vectors), -1, self.bits)
         return (sides @ (1 << np.arange(self.bits)[::-1])).T
 
-    def candidates(self, queries: np.ndarray, matches: float) -> Iterator[np.ndarray]:
-        """For each query the vectors that share its prefixes at the level where they suffice."""
-        codes, wanted = self.hash(queries), min(matches * len(self.vectors), len(self.vectors))
+    def matching(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The different vectors in one range of each tree."""
+        found = np.zeros(len(self.vectors), bool)
+        for order, start, end in zip(self.order, low, high, strict=True):
+            found[order[start:end]] = True
+        return np.flatnonzero(found)
+
+    def candidates(self, queries: np.ndarray, matches: float, least: int, own: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query the vectors that share its prefixes at the level where they suffice.
+
+        They suffice with ``matches`` for each vector over all trees and ``least``
+        different vectors, not counting the ``own`` rows of the query in this block.
+        """
+        codes, size = self.hash(queries), len(self.vectors)
+        wanted, different = min(matches, 1) * size + len(self.codes) * own, np.minimum(least + own, size)
         shape = len(self.codes), len(queries)
         low, high = np.zeros(shape, int), np.zeros(shape, int)
         open_ = np.ones(len(queries), bool)
@@ -55,19 +69,20 @@ class PrefixForest:
             for tree, own in enumerate(self.codes):
                 low[tree, at] = np.searchsorted(own, codes[tree, at] & ~rest)
                 high[tree, at] = np.searchsorted(own, codes[tree, at] | rest, "right")
-            open_[at] = (high - low)[:, at].sum(0) < wanted
+            sizes = (high - low)[:, at]
+            open_[at] = sizes.sum(0) < wanted[at]
+            for query in at[~open_[at] & (sizes.max(0) < different[at])]:
+                open_[query] = len(self.matching(low[:, query], high[:, query])) < different[query]
             if not open_.any():
                 break
         for query in range(len(queries)):
-            found = np.zeros(len(self.vectors), bool)
-            for tree in range(len(self.codes)):
-                found[self.order[tree, low[tree, query] : high[tree, query]]] = True
-            yield np.flatnonzero(found)
+            yield self.matching(low[:, query], high[:, query])
 
     def search(self, queries: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int, matches: float):
         """Yield ``(query, ids, scores)`` with the best ``k``, ties to smaller ids; ``own`` ids are left out."""
-        narrow = self.vectors.astype(np.float32)
-        for query, found in enumerate(self.candidates(queries, matches)):
+        narrow, known = self.vectors.astype(np.float32), np.sort(ids)
+        rows = np.searchsorted(known, own, "right") - np.searchsorted(known, own)
+        for query, found in enumerate(self.candidates(queries, matches, SPARE * k, rows)):
             found = found[ids[found] != own[query]]
             if len(found) > 2 * k:
                 rough = narrow[found] @ queries[query].astype(np.float32)
