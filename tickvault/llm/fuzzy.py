@@ -5,12 +5,17 @@ only the pieces around it.  Each piece gives one character of a signature.  The
 expected piece length, the block size, is a power of two that fits the text's
 length; a fingerprint holds the signatures for it and for its double, so texts
 of somewhat different length can still be compared.
+
+Texts that repeat themselves have few contexts, of which none or very many may
+end a piece.  Pieces are therefore kept between bounds, instead of changing the
+block size: an edited copy has other contexts too, and would get another one.
 """
 
 from __future__ import annotations
 
 import string
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,46 +34,68 @@ COMMON = 7
 CHUNK = 1 << 20
 
 
-def piece_ends(data: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where pieces of about ``2 ** level`` bytes end, and the hashes there.
+def context_hashes(data: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """Hashes of the contexts that end with each byte from ``start`` to ``stop``."""
+    before = min(start, CONTEXT - 1)
+    part = data[start - before : stop].astype(np.uint32)
+    mixed = np.zeros(len(part), np.uint32)
+    for back in range(min(CONTEXT, len(part))):
+        factor = np.uint32(pow(0x9E3779B1, back + 1, 1 << 32))
+        mixed[back:] += part[: len(part) - back] * factor
+    mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+    return (mixed ^ (mixed >> np.uint32(13)))[before:]
+
+
+def piece_ends(data: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where contexts would end pieces of about ``2 ** level`` bytes, the hashes there, and those of the first chunk.
 
     A piece ends where the lowest ``level`` bits of the context's hash are 0, so the
     ends for a larger block size are among those for a smaller one.
     """
-    ends, hashes = [], []
+    ends, hashes, first = [], [], np.zeros(0, np.uint32)
     for start in range(0, len(data), CHUNK):
-        before = min(start, CONTEXT - 1)
-        part = data[start - before : start + CHUNK].astype(np.uint32)
-        mixed = np.zeros(len(part), np.uint32)
-        for back in range(min(CONTEXT, len(part))):
-            factor = np.uint32(pow(0x9E3779B1, back + 1, 1 << 32))
-            mixed[back:] += part[: len(part) - back] * factor
-        mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-        mixed = (mixed ^ (mixed >> np.uint32(13)))[before:]
+        mixed = context_hashes(data, start, start + CHUNK)
+        first = first if start else mixed
         at = np.flatnonzero((mixed & np.uint32((1 << level) - 1)) == 0)
         ends.append(at + start + 1)
         hashes.append(mixed[at])
-    return np.concatenate(ends or [np.zeros(0, int)]), np.concatenate(hashes or [np.zeros(0, np.uint32)])
+    return np.concatenate(ends or [np.zeros(0, int)]), np.concatenate(hashes or [np.zeros(0, np.uint32)]), first
+
+
+def bounded_cuts(data: np.ndarray, known: np.ndarray, ends: list[int], size: int) -> list[int]:
+    """Where pieces begin and end, with lengths from a quarter of ``size`` to its double.
+
+    Ends too close to the one before are passed over.  Where none comes in time,
+    the piece ends at the least hash between half of ``size`` and ``size``;
+    ``known`` are the hashes at the start of ``data``.
+    """
+    cuts, least = [0], max(1, size // 4)
+    while cuts[-1] < len(data):
+        last = cuts[-1]
+        at = bisect_left(ends, last + least)
+        end = ends[at] if at < len(ends) else len(data)
+        if end - last > 2 * size:
+            first = last + max(1, size // 2)
+            inside = last + size <= len(known)
+            hashes = known[first - 1 : last + size] if inside else context_hashes(data, first - 1, last + size)
+            end = first + int(hashes.argmin())
+        cuts.append(end)
+    return cuts
 
 
 def text_fingerprint(text: str | None) -> str:
     """``block size:signature:signature for the double``; equal texts give equal ones."""
     raw = (text or "").encode("utf-8", "replace")
     level = max(0, (len(raw) - 1) // LENGTH).bit_length()
-    ends, hashes = piece_ends(np.frombuffer(raw, np.uint8), level)
-    while len(ends) > 2 * LENGTH and level < 31:  # texts that repeat one context often
-        level += 1
-        there = (hashes & np.uint32((1 << level) - 1)) == 0
-        ends, hashes = ends[there], hashes[there]
-
-    def signature(ends: np.ndarray) -> str:
-        cuts = [0, *ends.tolist()]
-        if cuts[-1] < len(raw):
-            cuts.append(len(raw))
+    data = np.frombuffer(raw, np.uint8)
+    ends, hashes, known = piece_ends(data, level)
+
+    def signature(ends: np.ndarray, size: int) -> str:
+        cuts = bounded_cuts(data, known, ends.tolist(), size)
         return "".join(CHARACTERS[zlib.crc32(raw[a:b]) & 63] for a, b in zip(cuts, cuts[1:], strict=False))
 
     double = ends[(hashes & np.uint32((2 << level) - 1)) == 0]
-    return f"{1 << level}:{signature(ends)}:{signature(double)}"
+    return f"{1 << level}:{signature(ends, 1 << level)}:{signature(double, 2 << level)}"
 
 
 def signature_likeness(a: str, b: str) -> float:
