@@ -126,11 +126,24 @@ def base_spans(text: Column) -> Column:
     return F.concat(spans(text, ASSIGN, "assign", long_enough), spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
 
 
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with a space for every character that spans cover; they are sorted by start."""
+
+    def step(state: Column, s: Column) -> Column:
+        between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        blank = F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(state["at"], s["start"]), F.lit(0)))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], between, blank).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    whole = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
 def random_candidates(text: Column, base: Column) -> Column:
-    """Long strings with letters and digits that touch no span of ``base``, with p-values."""
+    """Long strings with letters and digits in what the spans of ``base`` leave over, with p-values."""
     mixed = lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]")
-    apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return F.filter(spans(text, RANDOM, "random", mixed, randomness), apart)
+    rest = let(F.array_sort(base), lambda known: blanked(text, known))
+    return let(rest, lambda left: spans(left, RANDOM, "random", mixed, randomness))
 
 
 def rejection_levels(candidates: DataFrame, alpha: float) -> dict[int, float]:
