@@ -44,6 +44,42 @@ def test_rules_and_containment():
     assert licenses.scan_text("plain text")[6] == 0.0
 
 
+def examples(pattern):
+    """Texts that a rule's pattern matches: every alternative, with and without optional parts."""
+
+    def choices(at):
+        every, found = set(), {""}
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                every, found, at = every | found, {""}, at + 1
+                continue
+            if pattern[at] == "(":
+                part, at = choices(at + 1)
+            elif pattern[at] == "[":
+                part, at = {pattern[at + 1]}, pattern.index("]", at)
+            elif pattern[at] == "\\":
+                part, at = {"x"}, at + 1
+            else:
+                part = {pattern[at]}
+            at += 1
+            if pattern[at : at + 1] in ("?", "*", "+"):
+                part, at = part | ({""} if pattern[at] != "+" else set()), at + 1
+            found = {a + b for a in found for b in part}
+        return every | found, at
+
+    return sorted(choices(0)[0])
+
+
+def test_every_name_identifier_and_address_is_found_alone():
+    missed = []
+    for label, (_, name, identifier, address) in licenses.LICENCES.items():
+        texts = examples(name) + [f"SPDX-License-Identifier: {i}" for i in examples(identifier)] + examples(address)
+        missed += [(label, t) for t in texts if label not in labels(t).split(",")]
+    assert not missed
+    assert labels("SPDX-License-Identifier: AGPL-3.0-only") == "agpl-3.0"
+    assert labels("https://creativecommons.org/publicdomain/zero/1.0/") == "cc0-1.0"
+
+
 def test_rows(spark):
     rows = [(1, "MIT License", "x"), (1, "MIT License", "x"), (2, None, None), (None, "word " * 300_000, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, labels string")

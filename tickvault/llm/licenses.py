@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 #: Phrases whose every occurrence counts, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Licences by label: a keyword, their names in running text, their short identifiers and their
+#: Licences by label: keywords of which every match holds one, their names in running text, their short identifiers and their
 #: web addresses, all as patterns over words separated by single spaces.
 LICENCES = {
-    "agpl-3.0": ("affero", "(gnu )?affero general public licen[cs]e( version 3( 0)?| v3( 0)?)?", "agpl( v)? ?3( 0)?( only| or later)?", "gnu org licenses agpl( 3 0)?"),
+    "agpl-3.0": ("affero|agpl", "(gnu )?affero general public licen[cs]e( version 3( 0)?| v3( 0)?)?", "agpl( v)? ?3( 0)?( only| or later)?", "gnu org licenses agpl( 3 0)?"),
     "lgpl": ("l", "(gnu )?(lesser|library) general public licen[cs]e( version [23]( [01])?| v[23]( [01])?)?", "lgpl( v)? ?[23]( [01])?( only| or later)?", "gnu org licenses (old licenses )?lgpl( [23] [01])?"),
     "gpl-3.0": ("gpl|general public", "(gnu )?general public licen[cs]e( version 3( 0)?| v3( 0)?)", "gpl( v)? ?3( 0)?( only| or later)?", "gnu org licenses gpl( 3 0)?"),
     "gpl-2.0": ("gpl|general public", "(gnu )?general public licen[cs]e( version 2( 0)?| v2( 0)?)", "gpl( v)? ?2( 0)?( only| or later)?", "gnu org licenses old licenses gpl 2 0"),
-    "gfdl": ("free documentation|gfdl", "(gnu )?free documentation licen[cs]e( version 1 [123])?", "gfdl( 1 [123])?( only| or later)?", "gnu org licenses fdl"),
+    "gfdl": ("free documentation|gfdl|licenses fdl", "(gnu )?free documentation licen[cs]e( version 1 [123])?", "gfdl( 1 [123])?( only| or later)?", "gnu org licenses fdl"),
     "apache-2.0": ("apache", "apache( software)? licen[cs]e( version| v)? ?2( 0)?", "apache 2( 0)?", "apache org licenses license 2 0"),
     "apache-1.1": ("apache", "apache( software)? licen[cs]e( version| v)? ?1 1", "apache 1 1", "apache org licenses license 1 1"),
     "mit": ("mit|expat", "(the )?(mit|expat) licen[cs]e", "mit", "opensource org licenses? mit"),
@@ -44,7 +44,7 @@ LICENCES = {
     "eupl": ("eupl|european union", "european union public licen[cs]e( version)?( 1 [12])?", "eupl( 1 [12])?", "joinup ec europa eu( \\w+)* eupl"),
     "artistic": ("artistic", "(the )?artistic licen[cs]e( version)?( [12]( 0)?)?", "artistic [12] 0", "opensource org licenses? artistic"),
     "bsl-1.0": ("boost|bsl", "boost software licen[cs]e( version)?( 1 0)?", "bsl 1 0", "boost org license 1 0"),
-    "busl-1.1": ("business source|busl", "business source licen[cs]e( version)?( 1 1)?", "busl 1 1", "mariadb com bsl11"),
+    "busl-1.1": ("business source|busl|bsl11", "business source licen[cs]e( version)?( 1 1)?", "busl 1 1", "mariadb com bsl11"),
     "unlicense": ("unlicense", "(the )?unlicense", "unlicense", "unlicense org"),
     "wtfpl": ("wtfpl|what the fuck", "do what the fuck you want to public licen[cs]e", "wtfpl", "wtfpl net"),
     "zlib": ("zlib", "(the )?zlib( libpng)? licen[cs]e", "zlib", "zlib net zlib license"),
@@ -56,11 +56,11 @@ LICENCES = {
     "ms-pl": ("microsoft public|ms pl", "microsoft public licen[cs]e", "ms pl", "opensource org licenses? ms pl"),
     "ms-rl": ("microsoft reciprocal|ms rl", "microsoft reciprocal licen[cs]e", "ms rl", "opensource org licenses? ms rl"),
     "sspl-1.0": ("server side|sspl", "server side public licen[cs]e( version)?( 1)?", "sspl 1 0", "mongodb com( \\w+)* server side public license"),
-    "cc0-1.0": ("cc0", "(creative commons )?cc0( 1 0)?( universal)?( public domain dedication)?", "cc0 1 0", "creativecommons org publicdomain zero 1 0"),
-    "cc-by-nc-nd": ("nd|noderiv", "creative commons attribution non ?commercial no ?deriv\\w*( works)?( [1234] [05])?( \\w+)? licen[cs]e", "cc by nc nd [1234] [05]", "creativecommons org licenses by nc nd"),
+    "cc0-1.0": ("cc0|publicdomain zero", "(creative commons )?cc0( 1 0)?( universal)?( public domain dedication)?", "cc0 1 0", "creativecommons org publicdomain zero 1 0"),
+    "cc-by-nc-nd": ("nd|no ?deriv", "creative commons attribution non ?commercial no ?deriv\\w*( works)?( [1234] [05])?( \\w+)? licen[cs]e", "cc by nc nd [1234] [05]", "creativecommons org licenses by nc nd"),
     "cc-by-nc-sa": ("sa|share", "creative commons attribution non ?commercial share ?alike( [1234] [05])?( \\w+)? licen[cs]e", "cc by nc sa [1234] [05]", "creativecommons org licenses by nc sa"),
     "cc-by-nc": ("nc|commercial", "creative commons attribution non ?commercial( [1234] [05])?( \\w+)? licen[cs]e", "cc by nc [1234] [05]", "creativecommons org licenses by nc"),
-    "cc-by-nd": ("nd|noderiv", "creative commons attribution no ?deriv\\w*( works)?( [1234] [05])?( \\w+)? licen[cs]e", "cc by nd [1234] [05]", "creativecommons org licenses by nd"),
+    "cc-by-nd": ("nd|no ?deriv", "creative commons attribution no ?deriv\\w*( works)?( [1234] [05])?( \\w+)? licen[cs]e", "cc by nd [1234] [05]", "creativecommons org licenses by nd"),
     "cc-by-sa": ("sa|share", "creative commons attribution share ?alike( [1234] [05])?( \\w+)? licen[cs]e", "cc by sa [1234] [05]", "creativecommons org licenses by sa"),
     "cc-by": ("cc|creative", "creative commons attribution( [1234] [05])?( \\w+)? licen[cs]e", "cc by [1234] [05]", "creativecommons org licenses by"),
 }
@@ -86,7 +86,7 @@ WORDING = (
 #: No rule matches a text without one of these.
 EVIDENCE = re.compile(
     rb"licen[cs]e|spdx|copyright|permi(ssion|tted)|public domain|rights reserved|creativecommons|creative commons"
-    rb"|under |cc0|mozilla org|eclipse org|python org|postgresql org|wtfpl|zlib|scripts sil|mariadb com"
+    rb"|under |cc0|mozilla org|eclipse org|python org|postgresql org|wtfpl|zlib|scripts sil|mariadb com|europa eu|mit no attribution"
 )
 #: Bytes to bytes: A-Z in lower case, other ASCII characters than letters and digits to spaces.
 WORDS_ONLY = bytes(
