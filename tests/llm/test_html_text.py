@@ -16,6 +16,9 @@ PAGES = {
     "<dl><dt>t<dd>d<dt>u<dd>e</dl>": "t\n  d\nu\n  e",
     "</p></div>loose<td>cell": "loosecell",
     "<table><td>a<table><td>b<td>c</table><td>d</table>": "a     d\n\nb  c",
+    "<head><title>T</title><p>Hello": "Hello",
+    "<html><head><meta charset=utf-8><style>p{}</style>\n Hello <b>you</b></head>": "Hello you",
+    "<p>a<svg/>b<math/>c": "abc",
     "": "",
     "plain  text\n here": "plain text here",
 }

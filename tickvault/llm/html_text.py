@@ -46,6 +46,12 @@ ENDS = {
     "tfoot": ({"thead", "tbody", "caption"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
+#: What can stand in a head; anything else that starts there ends it.
+IN_HEAD = frozenset(
+    "base basefont bgsound head html link meta noframes noscript script style template title".split()
+)
+#: Elements of other vocabularies, which a slash at the end of the start tag closes.
+FOREIGN = frozenset({"math", "svg"})
 #: End tags don't reach beyond these.
 WALLS = frozenset({"td", "th", "caption", "table"})
 #: Lists, quotes and tables within this many others are no longer indented or aligned,
@@ -99,6 +105,8 @@ class TreeBuilder(HTMLParser):
             del self.stack[found:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS and self.open["p"]:
             self.pop_to({"p"}, WALLS)
         if tag in ENDS:
@@ -109,6 +117,13 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN:
+            self.handle_endtag(tag)
+
+    def end_head(self) -> None:
+        """End a head whose end tag was left out."""
+        while self.stack[-1].tag == "head":
+            self.open[self.stack.pop().tag] -= 1
 
     def handle_endtag(self, tag: str) -> None:
         if not self.open[tag]:
@@ -123,6 +138,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip(SPACE):
+            self.end_head()
         self.stack[-1].children.append(data)
 
 
