@@ -19,6 +19,10 @@ PAGES = {
     "<head><title>T</title><p>Hello": "Hello",
     "<html><head><meta charset=utf-8><style>p{}</style>\n Hello <b>you</b></head>": "Hello you",
     "<p>a<svg/>b<math/>c": "abc",
+    "so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds": "so x=2 holds",
+    "a<svg><title>t</title><defs><text>d</text></defs>no<g><path d=''/><text>One <tspan>two</tspan></text>"
+    "<text/><text>three</text></g></svg>b": "a\nOne two\nthree\nb",
+    "<svg><foreignObject><p>in<p>side</foreignObject></svg><svg><path><p>after": "in\n\nside\n\nafter",
     "": "",
     "plain  text\n here": "plain text here",
 }

@@ -28,7 +28,7 @@ BLOCKS = APART | frozenset(
     "hgroup hr html legend li main nav optgroup option search section summary".split()
 )
 HIDDEN = frozenset(
-    "audio canvas datalist head iframe math noembed noframes noscript object script style svg template title video".split()
+    "audio canvas datalist head iframe noembed noframes noscript object script style template title video".split()
 )
 HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 #: An element that starts ends the open ones beside it, up to the element that encloses them.
@@ -50,8 +50,17 @@ ENDS = {
 IN_HEAD = frozenset(
     "base basefont bgsound head html link meta noframes noscript script style template title".split()
 )
-#: Elements of other vocabularies, which a slash at the end of the start tag closes.
+#: Formulas and drawings have elements of their own, which a slash at the end of the start tag closes.
 FOREIGN = frozenset({"math", "svg"})
+#: Their elements that hold HTML again, those that are never shown, and those of a drawing that start a new line.
+HOLD_HTML = frozenset("annotation-xml desc foreignobject mi mn mo ms mtext title".split())
+UNSEEN = frozenset("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
+LABELS = frozenset({"foreignobject", "text"})
+#: HTML elements that end a formula or drawing left open.
+LEAVE_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 #: End tags don't reach beyond these.
 WALLS = frozenset({"td", "th", "caption", "table"})
 #: Lists, quotes and tables within this many others are no longer indented or aligned,
@@ -61,16 +70,29 @@ SPACE = " \t\n\r\f"
 
 
 class Node:
-    """An element; children are nodes and strings."""
+    """An element; children are nodes and strings.
+
+    ``within`` tells what it stands in and ``holds`` what stands in it: HTML (empty),
+    a formula (``math``), a drawing (``svg``) or a drawing's label (``text``).
+    """
+
+    __slots__ = ("attrs", "children", "holds", "tag", "within")
 
-    __slots__ = ("attrs", "children", "tag")
+    def __init__(self, tag: str, attrs: dict[str, str | None], within: str = ""):
+        self.tag, self.attrs, self.children, self.within = tag, attrs, [], within
+        self.holds = within
+        if tag in FOREIGN or within == "svg" and tag == "text":
+            self.holds = tag
+        elif tag in HOLD_HTML:
+            self.holds = ""
 
-    def __init__(self, tag: str, attrs: dict[str, str | None]):
-        self.tag, self.attrs, self.children = tag, attrs, []
+    def block(self) -> bool:
+        return self.tag in LABELS if self.within else self.tag in BLOCKS
 
     def hidden(self) -> bool:
         closed = self.tag == "dialog" and "open" not in self.attrs
-        return self.tag in HIDDEN or "hidden" in self.attrs or closed or bool(HIDING_STYLE.search(self.attrs.get("style") or ""))
+        unseen = self.tag in HIDDEN or self.within and self.tag in UNSEEN
+        return unseen or "hidden" in self.attrs or closed or bool(HIDING_STYLE.search(self.attrs.get("style") or ""))
 
 
 class TreeBuilder(HTMLParser):
@@ -82,7 +104,7 @@ class TreeBuilder(HTMLParser):
         self.stack, self.open = [self.root], Counter()
 
     def push(self, tag: str, attrs: dict[str, str | None]) -> None:
-        node = Node(tag, attrs)
+        node = Node(tag, attrs, self.stack[-1].holds)
         self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)
@@ -107,6 +129,12 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self.end_head()
+        if tag in LEAVE_FOREIGN:
+            while self.stack[-1].holds:
+                self.open[self.stack.pop().tag] -= 1
+        if self.stack[-1].holds:
+            self.push(tag, dict(attrs))
+            return
         if tag in BLOCKS and self.open["p"]:
             self.pop_to({"p"}, WALLS)
         if tag in ENDS:
@@ -117,8 +145,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in FOREIGN:
-            self.handle_endtag(tag)
+        if self.stack[-1].tag == tag and (tag in FOREIGN or self.stack[-1].within):
+            self.open[self.stack.pop().tag] -= 1
 
     def end_head(self) -> None:
         """End a head whose end tag was left out."""
@@ -140,7 +168,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip(SPACE):
             self.end_head()
-        self.stack[-1].children.append(data)
+        if self.stack[-1].holds != "svg":  # a drawing shows only its labels
+            self.stack[-1].children.append(data)
 
 
 class Flow:
@@ -218,10 +247,10 @@ def render(root: Node) -> str:
         if leaving is None:
             if node.hidden():
                 continue
-            leaving = "block" if tag in BLOCKS else "inline"
+            leaving = "block" if node.block() else "inline"
             if tag == "br":
                 flow.end_line(keep=True)
-            if tag in BLOCKS:
+            if node.block():
                 nested = tag in ("ul", "ol", "menu") and counters
                 flow.block(tag in APART and not nested)
             if tag in ("ul", "ol", "menu"):
@@ -268,7 +297,7 @@ def render(root: Node) -> str:
             counters.pop()
         elif tag == "pre":
             pre -= 1
-        if tag in BLOCKS:
+        if node.block():
             flow.block(tag in APART and not (tag in ("ul", "ol", "menu") and counters))
     return "\n".join(flows[0].finish())
 
