@@ -20,6 +20,7 @@ from tickvault.llm import (
     mixing,
     neighbours,
     packing,
+    phrases,
     repeats,
     secrets,
     simhash,
@@ -111,3 +112,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = neighbours.nearest(vectors, vectors.where("id % 20 = 0"), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 best phrases of two and three words of every language."""
+    return phrases.collocations(table(spark, root, "documents"))
