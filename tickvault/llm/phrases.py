@@ -16,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.llm.repeats import among, answered, bits_of, each_row, parts, short_lived_shuffles, stored
+from tickvault.llm.repeats import answered, bits_of, each_row, parts, short_lived_shuffles, stored
 from tickvault.operators.reconcile import top_k_per_key
 from tickvault.session import checkpoint_root
 
@@ -91,21 +92,25 @@ class Shard:
             found.append(mixed)
         return np.concatenate(found)
 
-    def counted(self, wanted: np.ndarray, longest: int) -> pd.DataFrame:
+    def counted(self, wanted: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
         """Exact counts of the phrases that ``wanted`` marks."""
-        rows, done = [], 0
+        langs, vocabulary, done = pa.array(self.langs, pa.string()), pa.array(self.vocabulary, pa.binary()), 0
         for size, at in enumerate(self.phrases(longest), 1):
             chosen = at[wanted[done : done + len(at)]]
             done += len(at)
-            keys = self.lang[chosen]
+            keys, below = self.lang[chosen], len(langs)
             for offset in range(size):
-                _, keys = np.unique(keys * len(self.vocabulary) + self.words[chosen + offset], return_inverse=True)
+                if below * len(vocabulary) >= 1 << 62:
+                    different, keys = np.unique(keys, return_inverse=True)
+                    below = len(different)
+                keys = keys * len(vocabulary) + self.words[chosen + offset]
+                below *= len(vocabulary)
             _, first, times = np.unique(keys, return_index=True, return_counts=True)
             first = chosen[first]
-            spelled = [[self.vocabulary[w] for w in self.words[first + offset].tolist()] for offset in range(size)]
-            phrases = [b" ".join(words).decode("utf-8", "replace") for words in zip(*spelled, strict=True)]
-            rows.append(pd.DataFrame({"lang": [self.langs[i] for i in self.lang[first]], "phrase": phrases, "words": size, "f": times}))
-        return pd.concat(rows)
+            spelled = [vocabulary.take(pa.array(self.words[first + offset])) for offset in range(size)]
+            phrase = pc.binary_join_element_wise(*spelled, b" ").cast(pa.string())
+            words = np.full(len(first), size, np.int32)
+            yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(self.lang[first])), "phrase": phrase, "words": words, "f": times})
 
 
 def listed(longest: int, buckets: int):
@@ -130,10 +135,14 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int, text_col: str
     def often(times: np.ndarray, first: np.ndarray, shards: np.ndarray) -> np.ndarray:
         return np.repeat(np.add.reduceat(times, first) >= support, shards)
 
-    def count(row) -> pd.DataFrame:
-        shard = Shard(row)
-        hashes = shard.hashes(longest)
-        return shard.counted(among(hashes, np.unique(hashes)[bits_of(row.frequent)]), longest)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pandas().itertuples(index=False):
+                shard = Shard(row)
+                hashes = shard.hashes(longest)
+                known = np.zeros(1 << 24, bool)  # by first bits: what it lets in by mistake lacks support in the end
+                known[np.unique(hashes)[bits_of(row.frequent)] >> np.uint64(40)] = True
+                yield from shard.counted(known[hashes >> np.uint64(40)], longest)
 
     def sizes(row) -> pd.DataFrame:
         shard = Shard(row)
@@ -143,7 +152,7 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int, text_col: str
         blocks = stored(texts.mapInPandas(shards, SHARDS).select(F.monotonically_increasing_id().alias("block"), "*"))
         words = blocks.agg(F.sum("n")).first()[0] or 0
         union = answered(blocks, listed(longest, words * longest // BUCKET + 1), often, "frequent")
-        counts = blocks.join(union, "block").mapInPandas(each_row(count), "lang string, phrase string, words int, f bigint")
+        counts = blocks.join(union, "block").mapInArrow(count, "lang string, phrase string, words int, f bigint")
         counts = stored(counts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= support))
     n = blocks.mapInPandas(each_row(sizes), "lang string, n bigint").groupBy("lang").agg(F.sum("n").alias("n"))
     return counts, n
