@@ -3,8 +3,8 @@
 Payloads are stored as JSON text and read schema-on-read.  These helpers give
 the text-first semantics the models need, all as JVM-side expressions:
 
-* a member read "as text" is a string's exact content or a number's text, and
-  NULL when the member is missing, JSON null, an object or an array;
+* a member read "as text" is a string's exact content or a number as it is written,
+  and NULL when the member is missing, JSON null, an object or an array;
 * splitting an array never raises: a non-array gives NULL, which explodes to
   no rows;
 * casts are strict (ANSI), so bad text fails the job instead of turning NULL.
@@ -12,6 +12,8 @@ the text-first semantics the models need, all as JVM-side expressions:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +30,23 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+#: Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_valid_json(text: Column | str) -> Column:
-    """True when the text is valid JSON, False when invalid or NULL."""
-    return F.coalesce(parse(text).isNotNull(), F.lit(False))
+    """True when the text is valid JSON, False when invalid or NULL.
+
+    Arrays and objects are read part by part, as VARIANT holds 128 MiB at most.
+    """
+    text = _col(text)
+    kind = text_kind(text)
+    value = (
+        F.when(kind == "array", F.from_json(text, "array<string>", STRICT).isNotNull())
+        .when(kind == "object", F.from_json(text, "map<string,string>", STRICT).isNotNull())
+        .otherwise(parse(text).isNotNull())
+    )
+    return F.coalesce(value, F.lit(False))
 
 
 def text_kind(text: Column | str) -> Column:
@@ -83,23 +99,45 @@ def member_text(v: Column | str, key: str) -> Column:
     return as_text(member(v, f"$.{key}"))
 
 
-def element_text(v: Column | str, index: int) -> Column:
-    """Array element ``index`` read as text; NULL when out of range."""
-    return as_text(member(v, f"$[{index}]"))
+# What stands before a number outside of strings, and the number.
+NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(text: Column | str) -> Column:
+    """Valid JSON with every number in quotes, so that readers leave it as it is written."""
+    return F.regexp_replace(_col(text), NUMBER, '$1"$2"')
+
 
+def elements(text: Column | str) -> Column:
+    """The elements of JSON text that is an array, each as JSON text; NULL for other text.
 
-def array_of(v: Column | str, path: str = "$") -> Column:
-    """The array at ``path`` as ARRAY<VARIANT>; NULL when missing or not an array."""
-    return F.try_variant_get(_col(v), path, "array<variant>")
+    Nothing is held as VARIANT, which would limit a page to 128 MiB.
+    """
+    return F.from_json(_col(text), "array<string>", STRICT)
 
 
 def root_array(text: Column | str) -> Column:
-    """The elements of JSON text that is an array, as ARRAY<VARIANT>; NULL for other text.
+    """elements, with numbers in quotes (see numbers_as_text)."""
+    return elements(numbers_as_text(text))
+
+
+def members(element: Column | str, keys: Sequence[str]) -> Column:
+    """A struct of an object's members in their JSON form, strings without quotes; for member_of."""
+    return F.from_json(_col(element), ", ".join(f"`{key}` string" for key in keys), STRICT)
+
+
+def scalar_text(text: Column, value: Callable[[], Column]) -> Column:
+    """NULL where ``text`` is an object or array and not a string that looks like one.
 
-    Each element is parsed alone: VARIANT holds 128 MiB at most, which a whole
-    page can exceed, and would lose all its entries then.
+    ``value`` gives the value as VARIANT.  It is only asked where the text begins with a bracket.
     """
-    return F.transform(F.from_json(_col(text), "array<string>"), parse)
+    bracket = text.startswith("{") | text.startswith("[")
+    return F.when(~bracket, text).when(text.isNotNull() & (variant_kind(value()) == "string"), text)
+
+
+def member_of(read: str, key: str, element: Column | str) -> Column:
+    """Member ``key`` as text, from the column ``read`` that ``members`` made of ``element``."""
+    return scalar_text(F.col(f"{read}.{key}"), lambda: member(parse(element), f"$.{key}"))
 
 
 def double_encoded_text(text: Column | str) -> Column:
@@ -132,7 +170,11 @@ def castable(text: Column, type_name: str) -> Column:
 
 
 def strict_cast(text: Column, type_name: str) -> Column:
-    """Cast text to ``type_name``; text that isn't castable fails the job."""
+    """Cast text to ``type_name``; text that isn't castable fails the job.
+
+    ``text`` is named several times, so it should be a column that an earlier ``select``
+    made: Spark then works it out once.
+    """
     if type_name not in PATTERNS:
         return text if type_name == "string" else text.cast(type_name)
     problem = F.raise_error(F.concat(F.lit("not a "), F.lit(type_name), F.lit(": "), text))

@@ -10,7 +10,7 @@ position); the marts use those columns to make every choice repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions import json as J
@@ -19,15 +19,21 @@ from tickvault.schemas import MARKET_COLUMNS, MARKET_FIELDS
 # ---------------------------------------------------------------- catalog
 
 
+def member_texts(entries: DataFrame, names: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Members of the objects in column ``entry`` as text, after the columns of ``keep``.
+
+    ``names`` maps column names to members.  Each object is read once, in a step of its own.
+    """
+    read = entries.select(*keep, "entry", J.members("entry", list(names.values())).alias("read"))
+    return read.select(*keep, *[J.member_of("read", key, "entry").alias(name) for name, key in names.items()])
+
+
+LABEL = {"coin_id": "id", "symbol": "symbol", "name": "name"}
+
+
 def _catalog_entries(coins_list_raw: DataFrame) -> DataFrame:
     """One row per catalog array element: coin_id, symbol, name."""
-    return coins_list_raw.select(
-        F.explode(J.root_array("payload")).alias("entry"),
-    ).select(
-        J.member_text("entry", "id").alias("coin_id"),
-        J.member_text("entry", "symbol").alias("symbol"),
-        J.member_text("entry", "name").alias("name"),
-    )
+    return member_texts(coins_list_raw.select(F.explode(J.root_array("payload")).alias("entry")), LABEL)
 
 
 def stg_coins_list(coins_list_raw: DataFrame) -> DataFrame:
@@ -43,32 +49,17 @@ def stg_coins_list(coins_list_raw: DataFrame) -> DataFrame:
 def stg_coins_list_lineage(coins_list_raw: DataFrame) -> DataFrame:
     """stg_coins_list plus ingested_at, position and page_order.
 
-    page_order ranks pages that share a load time by their payload text, so a
-    choice between two such pages never needs the (large) payload itself.  It
-    is computed once per page, not once per entry.
+    page_order numbers the pages in the order of load time and payload, so a choice
+    between two pages of one load needs only a number.  The pages are sorted by ranges
+    over all tasks; no task gets all pages of a load.
     """
-    pages = coins_list_raw.select(
-        "ingested_at",
-        "payload",
-        F.dense_rank()
-        .over(Window.partitionBy("ingested_at").orderBy("payload"))
-        .alias("page_order"),
-    )
-    return (
-        pages.select(
-            "ingested_at",
-            "page_order",
-            F.posexplode(J.root_array("payload")).alias("position", "entry"),
-        )
-        .select(
-            J.member_text("entry", "id").alias("coin_id"),
-            J.member_text("entry", "symbol").alias("symbol"),
-            J.member_text("entry", "name").alias("name"),
-            "ingested_at",
-            F.col("position").cast("bigint").alias("position"),
-            "page_order",
-        )
+    pages = (
+        coins_list_raw.select("ingested_at", "payload").orderBy("ingested_at", "payload")
+        .withColumn("page_order", F.monotonically_increasing_id())
     )
+    entries = pages.select("ingested_at", "page_order", F.posexplode(J.root_array("payload")).alias("position", "entry"))
+    lineage = ("ingested_at", "position", "page_order")
+    return member_texts(entries, LABEL, lineage).select(*LABEL, "ingested_at", F.col("position").cast("bigint"), "page_order")
 
 
 # ---------------------------------------------------------------- snapshots
@@ -108,18 +99,10 @@ def _quotes(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Columns named in ``keep`` are carried from each snapshot row to its quotes.
     """
-    exploded = snapshots.select(
-        "ingested_at",
-        *keep,
-        F.posexplode(J.root_array("payload")).alias("position", "quote"),
-    )
-    typed = [
-        J.strict_cast(J.member_text("quote", key), type_name).alias(name)
-        for name, key, type_name in MARKET_FIELDS
-    ]
-    return exploded.select(
-        *typed, "ingested_at", F.col("position").cast("bigint").alias("position"), *keep
-    )
+    entries = snapshots.select("ingested_at", *keep, F.posexplode(J.root_array("payload")).alias("position", "entry"))
+    texts = member_texts(entries, {name: key for name, key, _ in MARKET_FIELDS}, ("ingested_at", "position", *keep))
+    typed = [J.strict_cast(F.col(name), type_name).alias(name) for name, _, type_name in MARKET_FIELDS]
+    return texts.select(*typed, "ingested_at", F.col("position").cast("bigint").alias("position"), *keep)
 
 
 def flag_newest_snapshot(market_data_raw: DataFrame, flag: str = "in_newest") -> DataFrame:
@@ -163,6 +146,19 @@ def stg_market_data_all(market_data_raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
+SERIES = {"price": "prices", "cap": "market_caps", "volume": "total_volumes"}
+
+
+def history_series(historical_prices_raw: DataFrame) -> DataFrame:
+    """coin_id, ingested_at and the three series of each payload, as arrays of pairs in JSON text.
+
+    A series that is missing or not an array is NULL.  Payloads may have any size.
+    """
+    read = F.from_json("payload", ", ".join(f"{key} array<string>" for key in SERIES.values()), J.STRICT)
+    series = historical_prices_raw.select("coin_id", "ingested_at", read.alias("series"))
+    return series.select("coin_id", "ingested_at", *[F.col(f"series.{key}").alias(name) for name, key in SERIES.items()])
+
+
 def _aligned_points(historical_prices_raw: DataFrame) -> DataFrame:
     """One row per price point, with the cap and volume at the same position.
 
@@ -171,41 +167,33 @@ def _aligned_points(historical_prices_raw: DataFrame) -> DataFrame:
     surplus elements are dropped.  Each sibling is cut to the length of
     ``prices`` (a missing one counts as empty) and the three are zipped, so
     the pairing happens inside each row: no join, no shuffle, and a payload
-    is never paired with another payload of the same coin.  No lambda reads
-    the sibling arrays, so each payload is parsed once, not once per point.
+    is never paired with another payload of the same coin.
     """
-    v = J.parse("payload")
-    prices = J.array_of(v, "$.prices")
-    n = F.size(prices)
+    sibling = lambda name: F.slice(F.coalesce(name, F.array().cast("array<string>")), 1, F.size("price")).alias(name)
+    return history_series(historical_prices_raw).select(
+        "coin_id", "ingested_at", F.posexplode(F.arrays_zip("price", sibling("cap"), sibling("volume"))).alias("position", "point")
+    )
 
-    def sibling(key: str) -> Column:
-        return F.slice(F.coalesce(J.array_of(v, f"$.{key}"), F.array().cast("array<variant>")), 1, n)
 
-    arrays = historical_prices_raw.select(
-        "coin_id",
-        "ingested_at",
-        prices.alias("price"),
-        sibling("market_caps").alias("cap"),
-        sibling("total_volumes").alias("volume"),
-    )
-    return arrays.select(
-        "coin_id",
-        "ingested_at",
-        F.posexplode(F.arrays_zip("price", "cap", "volume")).alias("position", "point"),
-    )
+def pair_text(pair: str, index: int) -> Column:
+    """Time (0) or value (1) of a pair as text, from the pair in JSON text and its parts in ``<pair>_parts``."""
+    return J.scalar_text(F.get(f"{pair}_parts", F.lit(index)), lambda: J.member(J.parse(pair), f"$[{index}]"))
 
 
 def _typed_points(points: DataFrame) -> DataFrame:
-    return points.select(
+    pairs = points.select("coin_id", "ingested_at", F.col("position").cast("bigint").alias("position"), "point.*")
+    parts = pairs.select("*", *[F.from_json(name, "array<string>", J.STRICT).alias(f"{name}_parts") for name in SERIES])
+    texts = parts.select(
+        "coin_id", "ingested_at", "position", pair_text("price", 0).alias("at"), *[pair_text(name, 1).alias(name) for name in SERIES]
+    )
+    return texts.select(
         "coin_id",
-        F.timestamp_millis(J.strict_cast(J.element_text("point.price", 0), "bigint")).alias(
-            "price_date"
-        ),
-        J.strict_cast(J.element_text("point.price", 1), "double").alias("price_usd"),
-        J.strict_cast(J.element_text("point.cap", 1), "double").alias("market_cap_usd"),
-        J.strict_cast(J.element_text("point.volume", 1), "double").alias("total_volume_usd"),
+        F.timestamp_millis(J.strict_cast(F.col("at"), "bigint")).alias("price_date"),
+        J.strict_cast(F.col("price"), "double").alias("price_usd"),
+        J.strict_cast(F.col("cap"), "double").alias("market_cap_usd"),
+        J.strict_cast(F.col("volume"), "double").alias("total_volume_usd"),
         "ingested_at",
-        F.col("position").cast("bigint").alias("position"),
+        "position",
     )
 
 
@@ -221,19 +209,14 @@ def stg_historical_prices(historical_prices_raw: DataFrame) -> DataFrame:
     )
 
 
-def _series(historical_prices_raw: DataFrame, key: str, with_time: bool) -> DataFrame:
-    rows = historical_prices_raw.select(
-        "coin_id",
-        F.posexplode(J.array_of(J.parse("payload"), f"$.{key}")).alias("idx", "pair"),
-    )
-    cols = [
-        "coin_id",
-        F.col("idx").cast("bigint").alias("idx"),
-        J.strict_cast(J.element_text("pair", 1), "double").alias("value"),
-    ]
+def _series(historical_prices_raw: DataFrame, name: str, with_time: bool) -> DataFrame:
+    rows = history_series(historical_prices_raw).select("coin_id", F.posexplode(name).alias("idx", "pair"))
+    parts = rows.select("*", F.from_json("pair", "array<string>", J.STRICT).alias("pair_parts"))
+    texts = parts.select("coin_id", F.col("idx").cast("bigint").alias("idx"), pair_text("pair", 1).alias("value"), pair_text("pair", 0).alias("at"))
+    cols = ["coin_id", "idx", J.strict_cast(F.col("value"), "double").alias("value")]
     if with_time:
-        cols.append(J.strict_cast(J.element_text("pair", 0), "bigint").alias("ts_ms"))
-    return rows.select(*cols)
+        cols.append(J.strict_cast(F.col("at"), "bigint").alias("ts_ms"))
+    return texts.select(*cols)
 
 
 def stg_historical_prices_keyed(historical_prices_raw: DataFrame) -> DataFrame:
@@ -246,13 +229,13 @@ def stg_historical_prices_keyed(historical_prices_raw: DataFrame) -> DataFrame:
     spreads even the most backfilled coin over many tasks (one per index), and
     adaptive execution splits any partition that still grows too large.
     """
-    prices = _series(historical_prices_raw, "prices", with_time=True).withColumnRenamed(
+    prices = _series(historical_prices_raw, "price", with_time=True).withColumnRenamed(
         "value", "price_usd"
     )
-    caps = _series(historical_prices_raw, "market_caps", with_time=False).withColumnRenamed(
+    caps = _series(historical_prices_raw, "cap", with_time=False).withColumnRenamed(
         "value", "market_cap_usd"
     )
-    volumes = _series(historical_prices_raw, "total_volumes", with_time=False).withColumnRenamed(
+    volumes = _series(historical_prices_raw, "volume", with_time=False).withColumnRenamed(
         "value", "total_volume_usd"
     )
     joined = prices.join(caps, ["coin_id", "idx"], "left").join(volumes, ["coin_id", "idx"], "left")
