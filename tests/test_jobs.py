@@ -8,10 +8,12 @@ body and a double-encoded one.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import golden
 from tickvault.operators.quality import QualityGateError
@@ -133,6 +135,32 @@ def test_land_history_responses_isolates_failures_and_is_retry_safe(spark, store
     assert RawStore(spark, store).historical_prices_raw.count() == n + 3
 
 
+def test_equal_answers_to_different_requests_all_land(spark, store):
+    n = RawStore(spark, store).historical_prices_raw.count()
+    run = history_responses(spark)
+    later = run.withColumn("response_id", F.col("response_id") + 100)
+    for batch in (run, later, run.unionByName(later)):
+        jobs.land_history_responses(spark, store, batch)
+    assert RawStore(spark, store).historical_prices_raw.count() == n + 6
+
+
+def test_history_landing_goes_on_after_a_stop(spark, store, monkeypatch):
+    n, whole = RawStore(spark, store).historical_prices_raw.count(), landing.land_once
+
+    def stopped(rows, staged, root, name):
+        if name == jobs.LANDED:
+            raise KeyboardInterrupt
+        whole(rows, staged, root, name)
+
+    monkeypatch.setattr(landing, "land_once", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.land_history_responses(spark, store, history_responses(spark))
+    monkeypatch.setattr(landing, "land_once", whole)
+    for _ in range(2):
+        jobs.land_history_responses(spark, store, history_responses(spark))
+        assert RawStore(spark, store).historical_prices_raw.count() == n + 3
+
+
 def test_publish_marts_rerun_replaces(spark, store, scratch_dir):
     marts_root = os.path.join(scratch_dir, "marts")
     jobs.publish_marts(spark, store, marts_root)
@@ -142,9 +170,7 @@ def test_publish_marts_rerun_replaces(spark, store, scratch_dir):
     assert sorted(map(tuple, fact.collect())) == sorted(map(tuple, expected.collect()))
     assert spark.table("fact_coin_prices").count() == expected.count()
     assert spark.table("dim_coins").count() == dim.count() == 4
-    assert os.path.isdir(os.path.join(marts_root, "fact_coin_prices.parquet"))
-    partitions = os.listdir(os.path.join(marts_root, "fact_coin_prices.parquet"))
-    assert any(p.startswith("price_date=") for p in partitions)
+    assert glob.glob(os.path.join(marts_root, "fact_coin_prices.parquet", "version=*", "price_date=*"))
 
 
 def test_daily_job_publishes_then_fails_on_checks(spark, store, scratch_dir):

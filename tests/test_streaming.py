@@ -8,6 +8,7 @@ restarted job would.
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -50,7 +51,7 @@ def test_daily_increment_equals_all_snapshots_rebuild(spark, scratch_dir):
     c, m, h = golden.frames(spark, markets=[newest, newest, older])
     expected = marts.fact_all_snapshots(h, m)
     assert sorted_rows(got) == sorted_rows(expected)
-    assert any(d.startswith("price_date=") for d in os.listdir(fact))
+    assert glob.glob(os.path.join(fact, "version=*", "price_date=*"))
 
 
 def test_snapshot_staging_is_exactly_once_after_restart(spark, scratch_dir):

@@ -12,7 +12,7 @@ the text-first semantics the models need, all as JVM-side expressions:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -126,18 +126,22 @@ def members(element: Column | str, keys: Sequence[str]) -> Column:
     return F.from_json(_col(element), ", ".join(f"`{key}` string" for key in keys), STRICT)
 
 
-def scalar_text(text: Column, value: Callable[[], Column]) -> Column:
-    """NULL where ``text`` is an object or array and not a string that looks like one.
+def scalar_text(text: str, value: str, path: str) -> Column:
+    """Column ``text``, or NULL where it is an object or array and not a string that looks like one.
 
-    ``value`` gives the value as VARIANT.  It is only asked where the text begins with a bracket.
+    The value is also at ``path`` in the JSON text of column ``value``, which is only read
+    where the text begins with a bracket.
     """
-    bracket = text.startswith("{") | text.startswith("[")
-    return F.when(~bracket, text).when(text.isNotNull() & (variant_kind(value()) == "string"), text)
+    kind = f"schema_of_variant(try_variant_get(try_parse_json({value}), '{path}', 'variant'))"
+    return F.expr(
+        f"CASE WHEN NOT (startswith({text}, '{{') OR startswith({text}, '[')) THEN {text} "
+        f"WHEN {text} IS NOT NULL AND {kind} = 'STRING' THEN {text} END"
+    )
 
 
-def member_of(read: str, key: str, element: Column | str) -> Column:
+def member_of(read: str, key: str, element: str) -> Column:
     """Member ``key`` as text, from the column ``read`` that ``members`` made of ``element``."""
-    return scalar_text(F.col(f"{read}.{key}"), lambda: member(parse(element), f"$.{key}"))
+    return scalar_text(f"{read}.{key}", element, f"$.{key}")
 
 
 def double_encoded_text(text: Column | str) -> Column:
@@ -156,26 +160,29 @@ INSTANT_PATTERN = (
 PATTERNS = {"double": NUMBER_PATTERN, "bigint": INTEGER_PATTERN, "timestamp": INSTANT_PATTERN}
 
 
-def castable(text: Column, type_name: str) -> Column:
-    """True when ``text`` passes the strict cast to ``type_name``.
+def castable_sql(name: str, type_name: str) -> str:
+    if type_name not in PATTERNS:
+        return "true"
+    return f"({name} IS NULL OR ({name} RLIKE r'{PATTERNS[type_name]}' AND try_cast({name} AS {type_name}) IS NOT NULL))"
+
+
+def castable(name: str, type_name: str) -> Column:
+    """True when the text in column ``name`` passes the strict cast to ``type_name``.
 
     Doubles accept a decimal or exponent number without surrounding blanks,
     integers need digits only (and must fit 64 bits), instants must be an
     ISO-8601 date and time.  NULL text is castable.
     """
-    if type_name not in PATTERNS:
-        return F.lit(True)
-    ok = text.rlike(PATTERNS[type_name]) & text.try_cast(type_name).isNotNull()
-    return text.isNull() | ok
+    return F.expr(castable_sql(name, type_name))
 
 
-def strict_cast(text: Column, type_name: str) -> Column:
-    """Cast text to ``type_name``; text that isn't castable fails the job.
+def strict_cast(name: str, type_name: str) -> Column:
+    """Cast the text in column ``name`` to ``type_name``; text that isn't castable fails the job.
 
-    ``text`` is named several times, so it should be a column that an earlier ``select``
-    made: Spark then works it out once.
+    The column is named several times, so an earlier ``select`` should have made it:
+    Spark then works it out once.
     """
     if type_name not in PATTERNS:
-        return text if type_name == "string" else text.cast(type_name)
-    problem = F.raise_error(F.concat(F.lit("not a "), F.lit(type_name), F.lit(": "), text))
-    return F.when(castable(text, type_name), text.try_cast(type_name)).otherwise(problem.cast(type_name))
+        return F.col(name).cast(type_name)
+    problem = f"CAST(raise_error(concat('not a {type_name}: ', {name})) AS {type_name})"
+    return F.expr(f"CASE WHEN {castable_sql(name, type_name)} THEN try_cast({name} AS {type_name}) ELSE {problem} END")

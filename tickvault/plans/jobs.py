@@ -9,7 +9,8 @@ schema (see tickvault.schemas.API_RESPONSES).
 * land_market_snapshot appends snapshot responses.
 * land_history_responses appends each usable history response and reports
   each unusable one; a retried run lands nothing twice.
-* publish_marts stores the dimension and the date-partitioned fact.
+* publish_marts stores the dimension and the date-partitioned fact, of which it
+  rewrites only the days that can change.
 * daily_job and backfill_job chain these and finish with the quality gate,
   which fails the run after publishing.
 * merge_backfill_into_fact upserts new history into a stored all-snapshots
@@ -18,6 +19,8 @@ schema (see tickvault.schemas.API_RESPONSES).
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +28,16 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tickvault.operators import quality
-from tickvault.plans import audits, marts
-from tickvault.schemas import API_RESPONSES, FACT_COLUMNS, FACT_SCHEMA, RAW_TABLES
+from tickvault.plans import audits, marts, staging
+from tickvault.schemas import API_RESPONSES, ENVELOPE, FACT_COLUMNS, FACT_SCHEMA, RAW_TABLES
 from tickvault.session import configure_session
-from tickvault.sources import landing, rest
+from tickvault.sources import dated, landing, rest
 from tickvault.sources import responses as R
-from tickvault.sources.raw import RawStore, read_table
+from tickvault.sources.raw import RawStore, current_path, data_files, read_table, table_path
 
 DIM_SCHEMA_NAME = "dim_coins"
 FACT_NAME = "fact_coin_prices"
+HISTORY = "historical_prices_raw"
 
 
 class FetchFailedError(RuntimeError):
@@ -76,21 +80,33 @@ def land_market_snapshot(spark: SparkSession, root: str, responses: DataFrame) -
     return RawStore(spark, root).market_data_raw
 
 
+LANDED = "landed_responses"
+LANDED_SCHEMA = T.StructType([T.StructField("response_id", T.LongType())])
+
+
 def land_history_responses(
     spark: SparkSession, root: str, responses: DataFrame, failures_path: str | None = None
 ) -> DataFrame:
     """Land each usable history response alone; report every response.
 
     Returns one row per history response (response_id, coin_id, landed,
-    reason).  Usable responses not yet stored are appended, so a retry of the
-    same run writes nothing twice; unusable ones are written to
-    ``failures_path`` when given.
+    reason).  Ids of landed responses are kept in a table of their own, so a retry
+    lands nothing twice, while equal answers to different requests all land.  Ids must
+    be unique across runs.  Unusable responses are written to ``failures_path`` when given.
     """
     configure_session(spark)
     history = responses.where(R.is_history())
-    usable = history.where(R.usable())
-    fresh = landing.new_rows_only(spark, R.to_envelope(usable), root, "historical_prices_raw")
-    landing.append_rows(fresh, root, "historical_prices_raw")
+    landed = read_table(spark, root, LANDED, LANDED_SCHEMA)
+    fresh = history.where(R.usable()).join(landed, "response_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch = fresh.agg(F.count(F.lit(1)).alias("n"), F.hex(F.bit_xor(F.xxhash64("response_id"))).alias("ids")).first()
+        if batch["n"]:
+            # Named for its ids: a run cut short finds the batch again and moves what is left of it.
+            staged = f"{root.rstrip('/')}/_batches/{HISTORY}-{batch['n']}-{batch['ids']}"
+            landing.land_once(landing.in_landing_order(R.to_envelope(fresh)), f"{staged}/rows", root, HISTORY)
+            landing.land_once(fresh.select("response_id"), f"{staged}/ids", root, LANDED)
+    finally:
+        fresh.unpersist()
     outcomes = R.history_outcomes(history)
     if failures_path:
         history.join(outcomes.where(~F.col("landed")).select("response_id", "reason"),
@@ -98,24 +114,60 @@ def land_history_responses(
     return outcomes
 
 
-def build_marts(spark: SparkSession, root: str, snapshots: str = "latest"):
-    """Rebuild the dimension and fact from the raw tables of ``root``."""
-    store = RawStore(spark, root)
-    dim = marts.dim_coins(store.coins_list_raw)
-    fact = marts.fact_prices(store.historical_prices_raw, store.market_data_raw, snapshots)
-    return dim, fact
+# A published fact row keeps its best history candidate, so that a snapshot's quotes can be
+# taken back when a newer snapshot replaces them.
+PUBLISHED_FACT = T.StructType([*FACT_SCHEMA.fields, T.StructField("history", marts.CHOICE_TYPE)])
+SNAPSHOT_DAYS, HISTORY_FILES = "snapshot days", "history files"
+
+
+def update_fact(spark: SparkSession, root: str, fact_path: str) -> None:
+    """Bring the stored fact up to date with the raw tables.
+
+    Only days whose winner can change are read and written: those of history files that
+    weren't taken in yet, of the newest snapshot, and of the snapshot it replaces.  The
+    result equals a rebuild.  It is one if a file taken in before is gone.
+    """
+    files = data_files(spark, current_path(spark, root, HISTORY))
+    before = dated.newest_commit(spark, fact_path)
+    if before and not set(before.notes[HISTORY_FILES]) <= set(files):
+        before = None
+    new = sorted(set(files).difference(before.notes[HISTORY_FILES] if before else ()))
+    fresh = marts.snapshot_candidates(staging.stg_market_data_lineage(RawStore(spark, root).market_data_raw))
+    if new:
+        fresh = fresh.unionByName(marts.history_candidates(spark.read.schema(ENVELOPE).parquet(*new)))
+    fresh = fresh.select("coin_id", "price_date", marts.choice_key().alias("candidate")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quoted = dated.days_of(fresh.where("candidate.neg_priority = -1"))
+        days = None
+        if before:
+            replaced = {None if d == "" else date.fromisoformat(d) for d in before.notes[SNAPSHOT_DAYS]}
+            days = quoted | replaced | (dated.days_of(fresh) if new else set())
+            stored = dated.read_days(spark, fact_path, PUBLISHED_FACT, days).where("history IS NOT NULL")
+            fresh_and_stored = fresh.unionByName(stored.select("coin_id", "price_date", F.col("history").alias("candidate")))
+        else:
+            fresh_and_stored = fresh
+        best = fresh_and_stored.groupBy("coin_id", "price_date").agg(
+            F.max("candidate").alias("best"), F.max(F.when(F.col("candidate.neg_priority") == -2, F.col("candidate"))).alias("history")
+        )
+        rows = best.select("coin_id", "price_date", *[f"best.{m}" for m in FACT_COLUMNS[2:]], "history")
+        notes = {HISTORY_FILES: files, SNAPSHOT_DAYS: ["" if d is None else str(d) for d in quoted]}
+        dated.replace_days(spark, fact_path, rows, days, notes)
+    finally:
+        fresh.unpersist()
 
 
 def publish_marts(spark: SparkSession, root: str, marts_root: str) -> tuple[DataFrame, DataFrame]:
     """Store dim_coins and fact_coin_prices (by price_date) and publish them by name.
 
-    A rerun replaces both tables.  Returns the stored tables, read by name.
+    Each name stands for one complete version and moves to the next when that is written.
+    A rerun replaces rows and adds none.  Returns the stored tables, read by name.
     """
     configure_session(spark)
-    dim, fact = build_marts(spark, root)
-    landing.write_mart(dim, marts_root, DIM_SCHEMA_NAME)
-    landing.write_mart(fact, marts_root, FACT_NAME, partition_by="price_date")
-    return spark.table(DIM_SCHEMA_NAME), spark.table(FACT_NAME).select(*FACT_COLUMNS)
+    landing.write_mart(marts.dim_coins(RawStore(spark, root).coins_list_raw), marts_root, DIM_SCHEMA_NAME)
+    fact_path = table_path(marts_root, FACT_NAME)
+    update_fact(spark, root, fact_path)
+    dated.publish(spark, fact_path, FACT_NAME, FACT_SCHEMA)
+    return spark.table(DIM_SCHEMA_NAME), spark.table(FACT_NAME)
 
 
 def check_and_report(
@@ -173,14 +225,6 @@ STORED_FACT_COLUMNS = (*FACT_COLUMNS, "source", "priority", "observed_at", "inge
                        "position")
 
 
-def write_stored_fact(candidates: DataFrame, fact_path: str) -> None:
-    """Choose per (coin_id, price_date) and store the winners by price_date."""
-    chosen = marts.choose_daily(candidates).select(*STORED_FACT_COLUMNS)
-    landing.one_task_per_date(chosen).write.mode("overwrite").partitionBy("price_date").parquet(
-        fact_path
-    )
-
-
 STORED_FACT_SCHEMA = T.StructType(
     [
         *FACT_SCHEMA.fields,
@@ -193,66 +237,33 @@ STORED_FACT_SCHEMA = T.StructType(
 )
 
 
+def write_stored_fact(candidates: DataFrame, fact_path: str) -> None:
+    """Choose per (coin_id, price_date) and store the winners by price_date."""
+    dated.replace_days(candidates.sparkSession, fact_path, marts.choose_daily(candidates).select(*STORED_FACT_COLUMNS), None)
+
+
 def read_stored_fact(spark: SparkSession, fact_path: str, with_lineage: bool = False) -> DataFrame:
     """Read a stored fact; the five published columns unless lineage is asked for."""
-    df = spark.read.schema(STORED_FACT_SCHEMA).parquet(fact_path)
     cols = STORED_FACT_COLUMNS if with_lineage else FACT_COLUMNS
-    return df.select(*cols)
+    return dated.read_days(spark, fact_path, STORED_FACT_SCHEMA).select(*cols)
 
 
-def touched_dates_filter(candidates: DataFrame):
-    """A filter on price_date selecting the partitions the candidates touch.
+def merge_candidates(spark: SparkSession, candidates: DataFrame, fact_path: str) -> None:
+    """Upsert candidates into a stored fact, rewriting only the days they touch.
 
-    The distinct dates are brought to the driver: at most one value per
-    calendar day, so their number is bounded by the span of the data, not by
-    its volume.  A literal IN list on the partition column prunes the stored
-    fact to those partitions when it is scanned.  None when nothing is touched.
-    """
-    dates = [r[0] for r in candidates.select("price_date").distinct().collect()]
-    if not dates:
-        return None
-    known = [d for d in dates if d is not None]
-    cond = F.col("price_date").isin(known) if known else F.lit(False)
-    if len(known) < len(dates):
-        cond = cond | F.col("price_date").isNull()
-    return cond
-
-
-def merge_candidates(spark: SparkSession, candidates: DataFrame, fact_path: str) -> int:
-    """Upsert candidates into a stored fact, rewriting only the dates they touch.
-
-    Stored winners of the touched dates (read with partition pruning) are
-    unioned with the candidates and the choice rule is applied again.  The
-    merged dates are staged under the shared checkpoint folder before they
-    replace their partitions (``partitionOverwriteMode=dynamic``), so the
-    stored fact is never read and overwritten by one job.  Merging the same
-    candidates twice changes nothing.  Returns the number of rows written.
+    Stored winners of those days are unioned with the candidates and the choice
+    rule is applied again.  The merged days take the place of the old ones all at
+    once (see sources.dated), so a merge that was cut short changes nothing and
+    can be repeated.  Merging the same candidates twice changes nothing either.
     """
     candidates = candidates.select(*STORED_FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    staged = landing.scratch_path(spark, "merge")
     try:
-        touched_filter = touched_dates_filter(candidates)
-        if touched_filter is None:
-            return 0
-        touched = read_stored_fact(spark, fact_path, with_lineage=True).where(touched_filter)
-        merged = marts.choose_daily(touched.unionByName(candidates)).select(*STORED_FACT_COLUMNS)
-        landing.one_task_per_date(merged).write.mode("overwrite").partitionBy("price_date").parquet(
-            staged
-        )
-        rows = spark.read.schema(STORED_FACT_SCHEMA).parquet(staged).select(*STORED_FACT_COLUMNS)
-        n = rows.count()
-        if n == 0:
-            return 0
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            landing.one_task_per_date(rows).write.mode("overwrite").partitionBy("price_date").parquet(fact_path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        return n
+        if days := dated.days_of(candidates):
+            touched = dated.read_days(spark, fact_path, STORED_FACT_SCHEMA, days).select(*STORED_FACT_COLUMNS)
+            merged = marts.choose_daily(touched.unionByName(candidates)).select(*STORED_FACT_COLUMNS)
+            dated.replace_days(spark, fact_path, merged, days)
     finally:
         candidates.unpersist()
-        landing.remove_own_folder(spark, staged)
 
 
 def seed_stored_fact(spark: SparkSession, root: str, fact_path: str, snapshots: str = "all") -> None:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickvault.operators.reconcile import first_per_key, tag_source, union_all
 from tickvault.plans import staging
@@ -184,3 +185,14 @@ def choice_key() -> Column:
         F.col("market_cap_usd").alias("market_cap_usd"),
         F.col("total_volume_usd").alias("total_volume_usd"),
     )
+
+
+CHOICE_TYPE = T.StructType([
+    T.StructField("neg_priority", T.IntegerType()),
+    T.StructField("observed_at", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("neg_position", T.LongType()),
+    T.StructField("price_usd", T.DoubleType()),
+    T.StructField("market_cap_usd", T.DoubleType()),
+    T.StructField("total_volume_usd", T.DoubleType()),
+])

@@ -101,7 +101,7 @@ def _quotes(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     entries = snapshots.select("ingested_at", *keep, F.posexplode(J.root_array("payload")).alias("position", "entry"))
     texts = member_texts(entries, {name: key for name, key, _ in MARKET_FIELDS}, ("ingested_at", "position", *keep))
-    typed = [J.strict_cast(F.col(name), type_name).alias(name) for name, _, type_name in MARKET_FIELDS]
+    typed = [J.strict_cast(name, type_name).alias(name) for name, _, type_name in MARKET_FIELDS]
     return texts.select(*typed, "ingested_at", F.col("position").cast("bigint").alias("position"), *keep)
 
 
@@ -177,7 +177,7 @@ def _aligned_points(historical_prices_raw: DataFrame) -> DataFrame:
 
 def pair_text(pair: str, index: int) -> Column:
     """Time (0) or value (1) of a pair as text, from the pair in JSON text and its parts in ``<pair>_parts``."""
-    return J.scalar_text(F.get(f"{pair}_parts", F.lit(index)), lambda: J.member(J.parse(pair), f"$[{index}]"))
+    return J.scalar_text(f"get({pair}_parts, {index})", pair, f"$[{index}]")
 
 
 def _typed_points(points: DataFrame) -> DataFrame:
@@ -188,10 +188,10 @@ def _typed_points(points: DataFrame) -> DataFrame:
     )
     return texts.select(
         "coin_id",
-        F.timestamp_millis(J.strict_cast(F.col("at"), "bigint")).alias("price_date"),
-        J.strict_cast(F.col("price"), "double").alias("price_usd"),
-        J.strict_cast(F.col("cap"), "double").alias("market_cap_usd"),
-        J.strict_cast(F.col("volume"), "double").alias("total_volume_usd"),
+        F.timestamp_millis(J.strict_cast("at", "bigint")).alias("price_date"),
+        J.strict_cast("price", "double").alias("price_usd"),
+        J.strict_cast("cap", "double").alias("market_cap_usd"),
+        J.strict_cast("volume", "double").alias("total_volume_usd"),
         "ingested_at",
         "position",
     )
@@ -213,9 +213,9 @@ def _series(historical_prices_raw: DataFrame, name: str, with_time: bool) -> Dat
     rows = history_series(historical_prices_raw).select("coin_id", F.posexplode(name).alias("idx", "pair"))
     parts = rows.select("*", F.from_json("pair", "array<string>", J.STRICT).alias("pair_parts"))
     texts = parts.select("coin_id", F.col("idx").cast("bigint").alias("idx"), pair_text("pair", 1).alias("value"), pair_text("pair", 0).alias("at"))
-    cols = ["coin_id", "idx", J.strict_cast(F.col("value"), "double").alias("value")]
+    cols = ["coin_id", "idx", J.strict_cast("value", "double").alias("value")]
     if with_time:
-        cols.append(J.strict_cast(F.col("at"), "bigint").alias("ts_ms"))
+        cols.append(J.strict_cast("at", "bigint").alias("ts_ms"))
     return texts.select(*cols)
 
 

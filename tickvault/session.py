@@ -16,8 +16,12 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 def configure_session(spark: SparkSession) -> SparkSession:
     """Pin UTC and ANSI casts for the current session and return it.
 
-    An object that repeats a key is valid JSON; its last value counts.
+    An object that repeats a key is valid JSON; its last value counts.  Tables with a
+    folder for each day are listed by a few tasks for each core, not by one for each day.
     """
+    spark.conf.set(
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * spark.sparkContext.defaultParallelism)
+    )
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")

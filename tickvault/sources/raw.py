@@ -42,6 +42,13 @@ def listed(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of a table's data files; none if it was never written."""
+    fs, hadoop_path = file_system(spark, path)
+    found = fs.listStatus(hadoop_path) if fs.exists(hadoop_path) else []
+    return sorted(s.getPath().toString() for s in found if s.getPath().getName()[0] not in "._")
+
+
 def versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """All versions of a table, oldest first, unfinished ones included."""
     return listed(spark, versions_path(root, name))

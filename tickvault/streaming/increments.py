@@ -37,9 +37,9 @@ from tickvault.plans.jobs import (
 )
 from tickvault.schemas import API_RESPONSES, ENVELOPE
 from tickvault.session import configure_session
-from tickvault.sources import landing
+from tickvault.sources import dated, landing
 from tickvault.sources import responses as R
-from tickvault.sources.raw import exists, read_table, table_path
+from tickvault.sources.raw import read_table, table_path
 
 
 def read_stream(spark: SparkSession, path: str, schema=ENVELOPE, max_files: int | None = None
@@ -121,7 +121,7 @@ def stream_daily_increment(
     the stored fact read back (five columns).
     """
     configure_session(spark)
-    if not exists(spark, f"{fact_path}/_SUCCESS"):
+    if dated.newest_commit(spark, fact_path) is None:
         history = read_table(spark, raw_root, "historical_prices_raw")
         write_stored_fact(marts.history_candidates(history), fact_path)
 
