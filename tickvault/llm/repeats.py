@@ -6,7 +6,7 @@ of a suffix array: a difference-cover sample of all suffixes is compared first,
 the other suffixes one bucket at a time, only where the sample says that they tie.
 
 * Texts are stored in blocks of about a megabyte, which later steps read.
-* Of every 31 positions, the six of the cover are sampled.  Two equal windows always
+* Of every 21 positions, the five of the cover are sampled.  Two equal windows always
   have a sampled position in common, with equal ``PIECE`` bytes from there on.
 * A block sends the sorted hashes of its strings to the buckets in packed form, each
   once, however many of its documents hold it.  A bucket answers with one bit for each.
@@ -33,7 +33,7 @@ from tickvault.session import checkpoint_root
 
 WINDOW = 50
 #: Any distance between two positions, modulo the period, is one between two positions of the cover.
-PERIOD, COVER = 31, np.array([0, 1, 3, 8, 12, 18])
+PERIOD, COVER = 21, np.array([3, 6, 7, 12, 14])
 PIECE = WINDOW - PERIOD + 1
 #: Bytes and documents after which a block ends, and strings that a bucket is meant for.
 BLOCK_BYTES, BLOCK_DOCS, BUCKET = 1 << 20, 1 << 15, 1 << 21
@@ -243,8 +243,12 @@ def stored(result: DataFrame) -> DataFrame:
 def copied_places(blocks: DataFrame) -> DataFrame:
     """For each block the places of documents whose whole text an earlier one has."""
     listed = blocks.select("block", F.posexplode(F.arrays_zip("ids", "digests")).alias("place", "doc")).select("block", "place", "doc.*")
-    first = listed.groupBy("digests").agg(F.min("ids").alias("first_id"), F.max("ids").alias("last_id")).where("first_id < last_id")
-    copies = listed.join(first, "digests").where("ids > first_id")
+    # A text comes from each block once, however many of its documents have it.
+    held = listed.groupBy("block", "digests").agg(
+        F.min("ids").alias("least"), F.max("ids").alias("greatest"), F.collect_list(F.struct("ids", "place")).alias("docs")
+    )
+    first = held.groupBy("digests").agg(F.min("least").alias("first_id"), F.max("greatest").alias("last_id")).where("first_id < last_id")
+    copies = held.join(first, "digests").select("block", "first_id", F.inline("docs")).where("ids > first_id")
     return copies.groupBy("block").agg(F.collect_list("place").alias("copies"))
 
 
