@@ -139,7 +139,8 @@ def one_block(docs: list[tuple[int, bytes]]) -> pd.DataFrame:
     ids, texts = zip(*docs, strict=True)
     data = b"".join(texts)
     digests = [hashlib.blake2b(text, digest_size=16).hexdigest() for text in texts]
-    row = list(ids), [len(text) for text in texts], digests, pa.compress(data, "zstd", asbytes=True), len(data)
+    packed = pa.Codec("zstd", compression_level=5).compress(data, asbytes=True)
+    row = list(ids), [len(text) for text in texts], digests, packed, len(data)
     return pd.DataFrame([row], columns=["ids", "sizes", "digests", "texts", "n_bytes"])
 
 
