@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import quality
-from tickvault.plans import analysis, audits, marts, staging, timelines
+from tickvault.plans import analysis, audits, marts, portfolio, staging, timelines
 from tickvault.session import configure_session
 from tickvault.sources import responses as R
 from tickvault.sources.raw import RawStore
@@ -256,6 +256,16 @@ def backfill_plan(spark, root):
     return timelines.backfill_plan(marts.dim_coins(s.coins_list_raw), _fact(s, "all"))
 
 
+def return_correlations(spark, root):
+    return portfolio.return_correlations(_fact(_store(spark, root), "all"))
+
+
+def portfolio_backtest(spark, root):
+    s = _store(spark, root)
+    candidates = marts.fact_candidates_lineage(s.historical_prices_raw, s.market_data_raw, "all")
+    return portfolio.portfolio_backtest(candidates, portfolio.load_months([s.historical_prices_raw, s.market_data_raw]))
+
+
 # ------------------------------------------------------------ landing audits
 
 
