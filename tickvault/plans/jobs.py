@@ -129,7 +129,7 @@ def update_fact(spark: SparkSession, root: str, fact_path: str) -> None:
     """
     files = data_files(spark, current_path(spark, root, HISTORY))
     before = dated.newest_commit(spark, fact_path)
-    if before and not set(before.notes[HISTORY_FILES]) <= set(files):
+    if before and not (HISTORY_FILES in before.notes and set(before.notes[HISTORY_FILES]) <= set(files)):
         before = None
     new = sorted(set(files).difference(before.notes[HISTORY_FILES] if before else ()))
     fresh = marts.snapshot_candidates(staging.stg_market_data_lineage(RawStore(spark, root).market_data_raw))

@@ -28,7 +28,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,8 +126,8 @@ def fetch_responses(
     )
 
 
-def history_requests(coins: DataFrame, days: int = 365, vs_currency: str = "usd") -> DataFrame:
-    """One trailing-history request per coin row (column coin_id).
+def history_requests(coins: DataFrame, days: int | Column = 365, vs_currency: str = "usd") -> DataFrame:
+    """One trailing-history request per coin row (column coin_id), for ``days`` days.
 
     Other columns of ``coins`` are carried along to the transport and output.
     """
