@@ -86,3 +86,15 @@ def test_rows(spark):
     found = docs.select("doc_id", licenses.scan(docs.text).alias("s")).select("doc_id", "s.*").collect()
     assert [tuple(r)[:5] for r in found] == [(1, 2, 1, 0, 0), (1, 2, 1, 0, 0), (2, 0, 0, None, None), (None, 300_000, 0, None, None)]
     assert docs.limit(0).select(licenses.scan(docs.text)).count() == 0
+
+
+def test_intervals_inside_others_are_found():
+    rng = random.Random(9)
+    for _ in range(300):
+        covered, known = licenses.Covered(), []
+        for _ in range(5):
+            found = [(s, s + rng.randint(1, 12)) for s in rng.sample(range(60), rng.randint(0, 4))]
+            for start, end in found:
+                assert covered.holds(start, end) == any(a <= start and end <= b for a, b in known)
+            covered.merge(found)
+            known += found

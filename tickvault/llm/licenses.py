@@ -9,6 +9,7 @@ detection that lies within one of a rule of higher rank is dropped, so that
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -116,15 +117,39 @@ def build_rules() -> list[Rule]:
 RULES = build_rules()
 
 
+class Covered:
+    """Intervals of which none lies inside another, by start and so by end too."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def holds(self, start: int, end: int) -> bool:
+        """Whether one interval encloses the given one: of those that start early enough, the last ends last."""
+        at = bisect_right(self.starts, start)
+        return at > 0 and self.ends[at - 1] >= end
+
+    def merge(self, found: list[tuple[int, int]]) -> None:
+        """Take in intervals and leave out those inside others."""
+        every = sorted([*zip(self.starts, self.ends, strict=True), *found], key=lambda i: (i[0], -i[1]))
+        self.starts, self.ends = [], []
+        for start, end in every:
+            if not self.ends or end > self.ends[-1]:
+                self.starts.append(start)
+                self.ends.append(end)
+
+
 def detections(words: bytes) -> list[tuple[int, int, Rule]]:
     """Detections ``(start, end, rule)`` in words joined and enclosed by single spaces."""
     kept: list[tuple[int, int, Rule]] = []
+    covered = Covered()
     if EVIDENCE.search(words):
         for rule in RULES:
             if rule.keyword.search(words):
                 found = [m.span() for m in rule.pattern.finditer(words)]
-                inside = lambda s, e: any(a <= s and e <= b for a, b, _ in kept)
-                kept += [(s, e, rule) for s, e in found if not inside(s, e)]
+                if found := [i for i in found if not covered.holds(*i)]:
+                    kept += [(start, end, rule) for start, end in found]
+                    covered.merge(found)
     return kept
 
 

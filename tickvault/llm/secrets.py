@@ -38,14 +38,22 @@ ENCODINGS = (
 )
 #: Bins of p-values for each factor of ten, and the smallest power told apart.
 BINS, LOWEST = 10, 30
+#: Matches whose positions are added up in one go.
+RUN = 64
 SPAN = "array<struct<start:int,kind_order:int,end:int,kind:string,p:double,length_class:int>>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def spans(text: Column, pattern: str, kind: str, keep=None, p=None) -> Column:
     """Spans of leftmost non-overlapping matches, as an array of structs.
 
     ``keep`` tests a match, ``p`` gives its p-value.  The text between matches
-    and the matches' own lengths give the positions.
+    and the matches' own lengths give the positions.  They are added up for ``RUN``
+    matches at a time, since every step of a sum copies what it has collected.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
@@ -63,10 +71,22 @@ def spans(text: Column, pattern: str, kind: str, keep=None, p=None) -> Column:
         added = F.when(wanted, F.concat(state["found"], F.array(one))).otherwise(state["found"])
         return F.struct(end.alias("at"), added.cast(SPAN).alias("found"))
 
+    def in_runs(pairs: Column) -> Column:
+        runs = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / RUN).cast("int"))
+        return F.transform(runs, lambda run: F.aggregate(F.slice(pairs, run * RUN + 1, F.lit(RUN)), start, step))
+
+    def joined(runs: Column) -> Column:
+        begins = F.aggregate(
+            runs, F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("all")),
+            lambda s, run: F.struct((s["at"] + run["at"]).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all")), lambda s: s["all"],
+        )
+        moved = lambda s, by: s.withField("start", s["start"] + by).withField("end", s["end"] + by)
+        return F.flatten(F.zip_with(runs, begins, lambda run, by: F.transform(run["found"], lambda s: moved(s, by))))
+
     pairs = F.zip_with(
         F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))
     )
-    found = F.aggregate(pairs, start, step, lambda state: state["found"])
+    found = let(let(pairs, in_runs), joined).cast(SPAN)
     return F.when(text.rlike(pattern), found).otherwise(F.expr(f"cast(array() as {SPAN})"))
 
 
@@ -76,11 +96,6 @@ def upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(z * 1.5976 + z * z * z * 0.070566))
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda sum_, x: sum_ + x)
 
@@ -120,30 +135,30 @@ def battery(v: Column, k: Column) -> Column:
     return let(tests, lambda t: F.exp(-t) * (1 + t + t * t / 2))
 
 
+def long_enough(match: Column) -> Column:
+    return F.length(F.regexp_extract(match, ASSIGN, 1)) >= ASSIGNED_LENGTH
+
+
 def base_spans(text: Column) -> Column:
     """Spans of the known forms."""
-    long_enough = lambda match: F.length(F.regexp_extract(match, ASSIGN, 1)) >= ASSIGNED_LENGTH
     return F.concat(spans(text, ASSIGN, "assign", long_enough), spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
 
 
-def blanked(text: Column, spans: Column) -> Column:
-    """The text with a space for every character that spans cover; they are sorted by start."""
+def blanked(text: Column, pattern: str, keep=None) -> Column:
+    """The text with a space for every character of the matches that ``keep`` takes."""
+    matches = F.concat(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.array(F.lit("")))
+    blank = lambda match: F.repeat(F.lit(" "), F.length(match))
+    instead = lambda match: F.when(keep(match), blank(match)).otherwise(match) if keep else blank(match)
+    parts = F.zip_with(F.split(text, pattern, -1), matches, lambda between, match: F.concat(between, instead(match)))
+    return F.when(text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
 
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        blank = F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(state["at"], s["start"]), F.lit(0)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], between, blank).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
-
-
-def random_candidates(text: Column, base: Column) -> Column:
-    """Long strings with letters and digits in what the spans of ``base`` leave over, with p-values."""
+def random_candidates(text: Column) -> Column:
+    """Long strings with letters and digits in what the known forms leave over, with p-values."""
     mixed = lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]")
-    rest = let(F.array_sort(base), lambda known: blanked(text, known))
-    return let(rest, lambda left: spans(left, RANDOM, "random", mixed, randomness))
+    without_hex = lambda left: let(blanked(left, HEX), lambda rest: spans(rest, RANDOM, "random", mixed, randomness))
+    without_access = lambda left: let(blanked(left, ACCESS), without_hex)
+    return let(blanked(text, ASSIGN, long_enough), without_access)
 
 
 def rejection_levels(candidates: DataFrame, alpha: float) -> dict[int, float]:
@@ -176,7 +191,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", alpha: float = 0.05) -
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text.alias("text"))
     possible = rows.where(F.col("text").rlike(RANDOM)).select("text")
-    tested = possible.select(F.explode(random_candidates(F.col("text"), base_spans(F.col("text")))).alias("s"))
+    tested = possible.select(F.explode(random_candidates(F.col("text"))).alias("s"))
     levels = rejection_levels(tested.select("s.p", "s.length_class"), alpha)
 
     def level_of(s: Column) -> Column:
@@ -186,18 +201,38 @@ def find_secrets(docs: DataFrame, text_col: str = "text", alpha: float = 0.05) -
         return level
 
     found = rows.withColumn("base", base_spans(F.col("text")))
-    random = F.filter(random_candidates(F.col("text"), F.col("base")), lambda s: s["p"] > level_of(s))
+    random = F.filter(random_candidates(F.col("text")), lambda s: s["p"] > level_of(s))
     return found.select("row", F.array_sort(F.concat("base", random)).alias("spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every stretch that spans cover replaced by ``mark``."""
+    """The text with every stretch that spans cover replaced by ``mark``.
 
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        added = F.when(s["start"] >= state["at"], F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), added.alias("out"))
+    The text is first cut into parts that hold ``RUN`` spans, so that a span is looked
+    up in a short part and not in the whole text.
+    """
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def marked(part: Column, run: Column, begin: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            between = F.substring(part, state["at"] + 1, s["start"] - begin - state["at"])
+            new = s["start"] - begin >= state["at"]
+            added = F.when(new, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"])
+            return F.struct(F.greatest(state["at"], s["end"] - begin).alias("at"), added.alias("out"))
+
+        return F.aggregate(run, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: s["out"])
+
+    def joined(runs: Column, ends: Column) -> Column:
+        def one(i: Column) -> Column:
+            begin, end = F.get(ends, i), F.get(ends, i + 1)
+            return let(F.substring(text, begin + 1, end - begin), lambda part: marked(part, F.get(runs, i), begin))
+
+        parts = F.transform(F.sequence(F.lit(0), F.size(runs) - 1), one)
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / RUN).cast("int"))
+    runs = F.transform(numbers, lambda i: F.slice(spans, i * RUN + 1, F.lit(RUN)))
+    last = lambda run: F.array_max(F.transform(run, lambda s: s["end"]))
+    ends = lambda runs: F.aggregate(
+        runs, F.array(F.lit(0)), lambda found, run: F.concat(found, F.array(F.greatest(F.element_at(found, -1), last(run))))
+    )
+    return F.when(F.size(spans) > 0, let(runs, lambda r: let(ends(r), lambda e: joined(r, e)))).otherwise(text)
