@@ -23,6 +23,14 @@ PAGES = {
     "a<svg><title>t</title><defs><text>d</text></defs>no<g><path d=''/><text>One <tspan>two</tspan></text>"
     "<text/><text>three</text></g></svg>b": "a\nOne two\nthree\nb",
     "<svg><foreignObject><p>in<p>side</foreignObject></svg><svg><path><p>after": "in\n\nside\n\nafter",
+    "<p>a<!-- never closed <b>x</b>": "a",
+    "a <![if IE]>b<![endif]> c<![ d": "a b c",
+    "<p>x</p> tail <a href='y": "x\n\ntail",
+    "a < b &amp": "a < b &",
+    "<table><tr><td rowspan=2>A<td>B<td rowspan=3>C<tr><td>D<tr><td>E<td>F<tr><td>G<td>H<td>I</table>": "A  B  C\n   D\nE  F\nG  H  I",
+    "<table><tr><td colspan=2 rowspan=0>A<td>B<tr><td>C<tr><td>D</table>": "A    B\n     C\n     D",
+    "<details>no<summary>More</summary>no</details><details open><summary>Less</summary>yes</details>": "More\nLess\nyes",
+    "<div style='visibility:hidden'>no<b style='visibility: visible'>yes<i>too</i></b>no</div>end": "yestoo\nend",
     "": "",
     "plain  text\n here": "plain text here",
 }
@@ -46,3 +54,10 @@ def test_rows(spark):
     found = pages.select("page_id", html_text.visible_text(pages.html).alias("t")).collect()
     assert [tuple(r) for r in found] == [(1, None), (2, ""), (3, "a"), (3, "a")]
     assert pages.limit(0).select(html_text.visible_text(pages.html)).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a x=\"", "<!--", "</a ", "<![", "<?", "<", "&", "<p", "<table><tr><td>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    """Half a megabyte of it would take hours if every part were read to the end of the page."""
+    for end in ("", ">", '">', "-->"):
+        html_text.page_text(part * (500_000 // len(part)) + end)

@@ -30,7 +30,11 @@ BLOCKS = APART | frozenset(
 HIDDEN = frozenset(
     "audio canvas datalist head iframe noembed noframes noscript object script style template title video".split()
 )
-HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+HIDING_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+#: Unlike the above, this is handed down and can be taken back further in.
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.I)
+#: What a page can end in the middle of; nothing from there on is shown.
+UNFINISHED = re.compile("<[a-z/!?]", re.I)
 #: An element that starts ends the open ones beside it, up to the element that encloses them.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -94,6 +98,17 @@ class Node:
         unseen = self.tag in HIDDEN or self.within and self.tag in UNSEEN
         return unseen or "hidden" in self.attrs or closed or bool(HIDING_STYLE.search(self.attrs.get("style") or ""))
 
+    def visible(self, around: bool) -> bool:
+        """Whether text right inside is visible, given whether it is ``around`` the element."""
+        own = VISIBILITY.search(self.attrs.get("style") or "")
+        return own[1].lower() == "visible" if own else around
+
+    def shown(self) -> list:
+        """The children; of closed details only the first summary."""
+        if self.tag != "details" or self.within or "open" in self.attrs:
+            return self.children
+        return [c for c in self.children if isinstance(c, Node) and c.tag == "summary"][:1]
+
 
 class TreeBuilder(HTMLParser):
     """Builds the tree of a page, with implied tags."""
@@ -103,6 +118,10 @@ class TreeBuilder(HTMLParser):
         self.root = Node("", {})
         self.stack, self.open = [self.root], Counter()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pass over ``<![...>`` as a comment, whatever it holds."""
+        return self.parse_bogus_comment(i, 0)
+
     def push(self, tag: str, attrs: dict[str, str | None]) -> None:
         node = Node(tag, attrs, self.stack[-1].holds)
         self.stack[-1].children.append(node)
@@ -220,6 +239,31 @@ class Flow:
         return self.lines
 
 
+class Table:
+    """Rows of cells, each a list of lines; cells that reach down keep their columns free below."""
+
+    def __init__(self):
+        self.rows: list[list[list[str]]] = []
+        self.taken: dict[int, int] = {}
+
+    def new_row(self) -> None:
+        done = len(self.rows[-1]) if self.rows else 0
+        self.taken = {c: n - (c >= done and bool(self.rows)) for c, n in self.taken.items() if n > (c >= done)}
+        self.rows.append([])
+
+    def add(self, lines: list[str], attrs: dict[str, str | None]) -> None:
+        row = self.rows[-1]
+        while self.taken.get(len(row)):
+            self.taken[len(row)] -= 1
+            row.append([])
+        number = lambda name: int(found) if re.fullmatch("[0-9]{1,5}", found := attrs.get(name) or "") else 1
+        wide, high = min(max(1, number("colspan")), 99), number("rowspan") or 65534
+        for column in range(len(row), len(row) + wide):
+            if high > 1:
+                self.taken[column] = high - 1
+        row += [lines, *([[]] * (wide - 1))]
+
+
 def table_lines(rows: list[list[list[str]]]) -> list[str]:
     """Rows of cells, each a list of lines, as lines with aligned columns."""
     widths: Counter = Counter()
@@ -237,11 +281,12 @@ def render(root: Node) -> str:
     """The visible text below ``root``."""
     flows, tables, counters = [Flow()], [], []
     pre = 0
-    stack: list[tuple[Node | str, object]] = [(root, None)]
+    stack: list[tuple[Node | str, str | None, bool]] = [(root, None, True)]
     while stack:
-        node, leaving = stack.pop()
+        node, leaving, visible = stack.pop()
         if isinstance(node, str):
-            flows[-1].write(node, pre > 0)
+            if visible:
+                flows[-1].write(node, pre > 0)
             continue
         tag, flow = node.tag, flows[-1]
         if leaving is None:
@@ -259,23 +304,22 @@ def render(root: Node) -> str:
             elif tag == "pre":
                 pre += 1
             elif tag == "table" and len(flows) < DEEPEST:
-                tables.append([])
+                tables.append(Table())
                 leaving = "table"
             elif tag == "tr" and tables:
-                tables[-1].append([])
-            if len(flows) < DEEPEST and (tag in ("li", "blockquote", "dd") or tag in ("td", "th") and tables and tables[-1]):
+                tables[-1].new_row()
+            if len(flows) < DEEPEST and (tag in ("li", "blockquote", "dd") or tag in ("td", "th") and tables and tables[-1].rows):
                 flows.append(Flow())
                 leaving = "flow"
-            stack.append((node, leaving))
-            stack.extend((child, None) for child in reversed(node.children))
+            visible = node.visible(visible)
+            stack.append((node, leaving, visible))
+            stack.extend((child, None, visible) for child in reversed(node.shown()))
             continue
         if leaving == "flow":
             lines = flows.pop().finish()
             flow = flows[-1]
             if tag in ("td", "th"):
-                tables[-1][-1].append(lines)
-                if tag in ("td", "th") and re.fullmatch("[2-9]|[1-9][0-9]", span := node.attrs.get("colspan") or ""):
-                    tables[-1][-1].extend([[]] * (int(span) - 1))
+                tables[-1].add(lines, node.attrs)
                 continue
             mark = "  "
             if tag == "li":
@@ -289,7 +333,7 @@ def render(root: Node) -> str:
                 flow.add([(first if i == 0 else indent if line else "") + line for i, line in enumerate(lines)])
         elif leaving == "table":
             flow.end_line()
-            if lines := table_lines(tables.pop()):
+            if lines := table_lines(tables.pop().rows):
                 flow.add(lines)
         elif tag in ("td", "th"):
             flow.write(" ", False)
@@ -308,7 +352,8 @@ def page_text(html: str | None) -> str | None:
         return None
     builder = TreeBuilder()
     builder.feed(html)
-    builder.close()
+    if not UNFINISHED.match(builder.rawdata):
+        builder.close()
     return render(builder.root)
 
 
