@@ -19,6 +19,7 @@ schema (see tickvault.schemas.API_RESPONSES).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark import StorageLevel
@@ -163,10 +164,12 @@ def publish_marts(spark: SparkSession, root: str, marts_root: str) -> tuple[Data
     A rerun replaces rows and adds none.  Returns the stored tables, read by name.
     """
     configure_session(spark)
-    landing.write_mart(marts.dim_coins(RawStore(spark, root).coins_list_raw), marts_root, DIM_SCHEMA_NAME)
-    fact_path = table_path(marts_root, FACT_NAME)
-    update_fact(spark, root, fact_path)
-    dated.publish(spark, fact_path, FACT_NAME, FACT_SCHEMA)
+    dim, fact_path = marts.dim_coins(RawStore(spark, root).coins_list_raw), table_path(marts_root, FACT_NAME)
+    with ThreadPoolExecutor(1) as beside:  # neither mart needs the other
+        stored = beside.submit(landing.write_mart, dim, marts_root, DIM_SCHEMA_NAME)
+        update_fact(spark, root, fact_path)
+        dated.publish(spark, fact_path, FACT_NAME, FACT_SCHEMA)
+        stored.result()
     return spark.table(DIM_SCHEMA_NAME), spark.table(FACT_NAME)
 
 
