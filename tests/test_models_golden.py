@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+
+from pyspark.sql import functions as F
 
 from tests import golden
 from tickvault.plans import marts, staging
@@ -119,3 +122,22 @@ def test_keyed_and_aligned_history_agree_with_one_payload_per_coin(spark):
     assert rows(staging.stg_historical_prices(h), order) == rows(
         staging.stg_historical_prices_keyed(h), order
     )
+
+
+def test_keyed_history_pairs_every_backfill_and_uses_every_task(spark):
+    """Three backfills of one coin and one without a coin; prices and caps are made up for the test."""
+    configure_session(spark)
+    series = lambda k, scale: [[1_700_000_000_000 + i, None if (k, i) == (1, 0) else scale * k + i] for i in range(40)]
+    payloads = [json.dumps({"prices": series(k, 100), "market_caps": series(k, 1000), "total_volumes": series(k, 10)[:39]}) for k in range(3)]
+    landed = golden.ts("2024-01-05T00:05:00Z")
+    history = [(landed, "alpha", "x", p) for p in payloads] + [(landed, None, "x", payloads[0])]
+    got = staging.stg_historical_prices_keyed(golden.frames(spark, history=history)[2])
+    value = lambda k, i, scale: None if (k, i) == (1, 0) else float(scale * k + i)
+    expected = [
+        ("alpha", value(a, i, 100), value(b, i, 1000), value(c, i, 10) if i < 39 else None)
+        for i in range(40) for a in range(3) for b in range(3) for c in (range(3) if i < 39 else [0])
+    ] + [(None, float(i), None, None) for i in range(40)]
+    found = got.select("coin_id", "price_usd", "market_cap_usd", "total_volume_usd").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert got.select(F.spark_partition_id()).distinct().count() == tasks
