@@ -9,7 +9,9 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tickvault.operators.reconcile import first_per_key
 from tickvault.plans import jobs, marts
 from tickvault.schemas import ENVELOPE, FACT_SCHEMA
 from tickvault.sources import dated, landing
@@ -95,6 +97,20 @@ def test_a_fact_is_built_anew_when_landed_files_are_gone(spark, scratch_dir):
     assert rows(jobs.publish_marts(spark, scratch_dir, root)[1]) == rebuilt(spark, scratch_dir)
 
 
+def test_a_choice_within_days_sends_rows_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    table = spark.createDataFrame([("a", START.date(), float(n), None, None) for n in range(3)], FACT_SCHEMA)
+    chosen = []
+
+    def choose(rows):
+        chosen.append(first_per_key(rows, ["price_date", "coin_id"], [F.desc("price_usd")]))
+        return chosen[0]
+
+    dated.replace_days(spark, path, table, None, choose=choose)
+    assert [r["price_usd"] for r in dated.read_days(spark, path, FACT_SCHEMA).collect()] == [2.0]
+    assert chosen[0]._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_days_are_replaced_whole(spark, scratch_dir):
     path = os.path.join(scratch_dir, "table")
     day = lambda n: dt.date(2024, 1, n)

@@ -11,7 +11,7 @@ no day is read from any more, for whoever cleans up.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -68,14 +68,22 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType, days: Iterab
     return stored.where(condition(wanted)).select(*schema.names)
 
 
-def replace_days(spark: SparkSession, path: str, rows: DataFrame, days: Iterable[date | None] | None, notes: dict[str, list[str]] | None = None) -> None:
-    """Replace ``days``, or everything, by ``rows``; days that get no row disappear."""
+def replace_days(
+    spark: SparkSession, path: str, rows: DataFrame, days: Iterable[date | None] | None,
+    notes: dict[str, list[str]] | None = None, choose: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Replace ``days``, or everything, by ``rows``; days that get no row disappear.
+
+    ``choose`` picks from the rows of each day once they are where the day is written, so
+    that a choice within days does not send the rows a second time.
+    """
     taken = [int(name.partition("=")[2]) for name in listed(spark, path) if name.startswith("version=")]
     version = max(taken, default=0) + 1
     folder = f"{path}/version={version}"
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # As many tasks as are set: adaptive execution would merge small ones, and few tasks would open all files in turn.
-    rows.repartition(tasks, DAY).write.partitionBy(DAY).parquet(folder)
+    by_day = rows.repartition(tasks, DAY)
+    (choose(by_day) if choose else by_day).write.partitionBy(DAY).parquet(folder)
     written = [name.partition("=")[2] for name in listed(spark, folder) if name.startswith(f"{DAY}=")]
     commit = newest_commit(spark, path)
     kept = {} if days is None or commit is None else {d: v for d, v in commit.days.items() if d not in days}
