@@ -41,6 +41,12 @@ def newest_commit(spark: SparkSession, path: str) -> Commit | None:
     return None
 
 
+def last_day(spark: SparkSession, path: str) -> date | None:
+    """The greatest day that has rows, without reading them; None if there is none."""
+    commit = newest_commit(spark, path)
+    return max((d for d in commit.days if d is not None), default=None) if commit else None
+
+
 def is_day(days: Iterable[date | None]) -> str:
     """SQL that selects days; there is at most one literal per calendar day."""
     listed_ = [f"DATE'{d}'" for d in sorted(d for d in days if d is not None)]
